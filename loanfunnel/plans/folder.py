@@ -9,6 +9,8 @@ loans.  A loan can be both killed and closed.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -185,8 +187,12 @@ def _exact_quantiles(d: DataFrame, keys: list[str], value: str, qs: dict[str, fl
     wall = Window.partitionBy(*keys)
     cum = (vals.withColumn("_cum", F.sum("_n").over(w))
            .withColumn("_tot", F.sum("_n").over(wall)))
-    aggs = [F.min(F.when(F.col("_cum") >= F.lit(q) * F.col("_tot"), F.col(value))).alias(name)
-            for name, q in qs.items()]
+    aggs = []
+    for name, q in qs.items():
+        # cum >= q * tot in exact integer arithmetic (q = num / den)
+        frac = Fraction(q).limit_denominator(10_000)
+        reached = F.col("_cum") * frac.denominator >= F.col("_tot") * frac.numerator
+        aggs.append(F.min(F.when(reached, F.col(value))).alias(name))
     return cum.groupBy(*keys).agg(F.max("_tot").cast("long").alias(count_name), *aggs)
 
 
