@@ -447,3 +447,188 @@ SELECT g.segment, g.days,
        1 - coalesce((SELECT product(1 - f.ev / f.risk) FROM f
                      WHERE f.segment = g.segment AND f.t <= 86400 * g.days), 1.0) AS close_prob
 FROM grid g"""
+
+
+def _orphan(check: str, table: str, col: str, target: str, tcol: str) -> str:
+    return (f"SELECT '{check}' AS check_name, count(*) AS rows_checked,"
+            f" count(*) FILTER (WHERE hit IS NULL) AS orphan_rows"
+            f" FROM (SELECT x.{col}, y.{tcol} AS hit FROM {table} x"
+            f" LEFT JOIN (SELECT DISTINCT {tcol} FROM {target}) y ON y.{tcol} = x.{col}"
+            f" WHERE x.{col} IS NOT NULL)")
+
+
+ORPHAN_FACT_KEYS_SQL = "\nUNION ALL\n".join([
+    _orphan("milestone_fact.loan_sk", "milestone_fact", "loan_sk", "loan_dim", "loan_sk"),
+    _orphan("milestone_fact.milestone_sk", "milestone_fact", "milestone_sk", "milestone_dim",
+            "milestone_sk"),
+    _orphan("milestone_fact.banker_key", "milestone_fact", "banker_key", "banker_dim",
+            "banker_key"),
+    _orphan("milestone_fact.employee_id", "milestone_fact", "employee_id", "team_member_dim",
+            "employee_id"),
+    _orphan("milestone_fact.event_date_key", "milestone_fact", "event_date_key", "date_dim",
+            "date_key"),
+    _orphan("reason_fact.loan_sk", "reason_fact", "loan_sk", "loan_dim", "loan_sk"),
+    _orphan("reason_fact.milestone_sk", "reason_fact", "milestone_sk", "milestone_dim",
+            "milestone_sk"),
+    _orphan("reason_fact.bridge_sk", "reason_fact", "bridge_sk", "reason_bridge", "bridge_sk"),
+    _orphan("reason_fact.event_date_key", "reason_fact", "event_date_key", "date_dim",
+            "date_key"),
+    _orphan("leads.web_code_id", "leads", "web_code_id", "web_code_dim", "web_code_id"),
+    _orphan("loan_channel.loan_sk", "loan_channel", "loan_sk", "loan_dim", "loan_sk"),
+])
+
+
+def _dupes(table: str) -> str:
+    return (f"SELECT '{table}' AS table_name, CAST(sum(c) AS BIGINT) AS total_rows,"
+            f" count(*) AS distinct_rows, CAST(sum(c) - count(*) AS BIGINT) AS repeated_rows,"
+            f" max(c) AS max_copies FROM (SELECT count(*) AS c FROM {table} GROUP BY ALL_COLS)")
+
+
+DUPLICATE_ROWS_AUDIT_SQL = "\nUNION ALL\n".join(
+    _dupes(t).replace("GROUP BY ALL_COLS", "GROUP BY " + cols) for t, cols in [
+        ("milestone_fact", "loan_sk, milestone_sk, event_ts, event_date_key, group_rank, "
+                           "banker_key, employee_id, load_ts"),
+        ("reason_fact", "loan_sk, milestone_sk, bridge_sk, event_date_key, event_time_key, "
+                        "load_ts"),
+        ("loan_status", "loan_number, closing_ts, withdrawn_ts, denied_ts, is_excluded, "
+                        "updated_ts"),
+        ("loan_channel", "loan_sk, channel_name")])
+
+GROUP_RANK_AUDIT_SQL = """
+WITH ev AS (
+  SELECT f.loan_sk, f.event_ts, f.group_rank, m.group_id,
+         dense_rank() OVER (PARTITION BY f.loan_sk, m.group_id
+                            ORDER BY f.event_ts ASC NULLS LAST) AS expected
+  FROM milestone_fact f JOIN milestone_dim m ON m.milestone_sk = f.milestone_sk
+  WHERE f.loan_sk <> -1 AND m.group_id IS NOT NULL)
+SELECT group_id, count(*) AS rows,
+       count(*) FILTER (WHERE group_rank IS NULL) AS null_rank,
+       count(*) FILTER (WHERE event_ts IS NULL) AS null_time,
+       count(*) FILTER (WHERE group_rank IS NOT NULL AND event_ts IS NOT NULL
+                        AND group_rank <> expected) AS mismatched
+FROM ev GROUP BY group_id"""
+
+DATE_KEY_CONSISTENCY_SQL = """
+SELECT CAST(year(load_ts) * 100 + month(load_ts) AS INTEGER) AS load_month, count(*) AS rows,
+       count(*) FILTER (WHERE event_ts IS NULL) AS null_time,
+       count(*) FILTER (WHERE event_date_key = -1) AS unknown_key,
+       count(*) FILTER (WHERE event_ts IS NOT NULL AND event_date_key <> -1
+                        AND event_date_key <> CAST(strftime(event_ts, '%Y%m%d') AS INTEGER))
+         AS mismatched
+FROM milestone_fact GROUP BY 1"""
+
+CURRENT_VERSION_CONFLICTS_SQL = """
+SELECT 'loan' AS entity, loan_number AS entity_key, count(*) AS versions,
+       count(*) FILTER (WHERE is_current = 1) AS current_versions
+FROM loan_dim WHERE loan_number IS NOT NULL GROUP BY loan_number
+HAVING count(*) FILTER (WHERE is_current = 1) <> 1
+UNION ALL
+SELECT 'employee', CAST(employee_id AS VARCHAR), count(*),
+       count(*) FILTER (WHERE is_current = 1)
+FROM team_member_dim GROUP BY employee_id
+HAVING count(*) FILTER (WHERE is_current = 1) <> 1"""
+
+FANOUT_AUDIT_SQL = """
+SELECT * FROM (
+  SELECT l.loan_sk, l.loan_number,
+         (SELECT count(*) FROM leads x WHERE x.jacket_number = l.loan_number) AS leads,
+         (SELECT count(*) FROM loan_status x WHERE x.loan_number = l.loan_number) AS statuses,
+         (SELECT count(*) FROM loan_channel x WHERE x.loan_sk = l.loan_sk) AS channels
+  FROM loan_dim l WHERE l.is_current = 1 AND l.loan_number IS NOT NULL)
+WHERE leads <> 1 OR statuses <> 1 OR channels <> 1"""
+
+_DECLARED = {
+    "milestone_fact": "loan_sk milestone_sk event_ts event_date_key group_rank banker_key "
+                      "employee_id load_ts",
+    "reason_fact": "loan_sk milestone_sk bridge_sk event_date_key event_time_key load_ts",
+    "loan_dim": "loan_sk loan_number is_current effective_from_ts effective_to_ts",
+    "milestone_dim": "milestone_sk group_id group_name event_name",
+    "banker_dim": "banker_key common_id team_name",
+    "team_member_dim": "team_member_sk employee_id common_id is_current job_title "
+                       "effective_from_ts effective_to_ts",
+    "leads": "lead_id jacket_number web_code_id purpose_id lead_created_ts",
+    "web_code_dim": "web_code_id web_code is_lead_type code_desc",
+    "loan_channel": "loan_sk channel_name",
+    "loan_status": "loan_number closing_ts withdrawn_ts denied_ts is_excluded updated_ts",
+    "date_dim": "date_key full_date month_key month_name day_of_week is_business_day",
+    "reason_bridge": "bridge_sk reason_sk reason subreason_sk subreason",
+}
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows,"
+    f" count(*) FILTER (WHERE {c} IS NULL) AS nulls,"
+    f" CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) AS null_share FROM {t}"
+    for t, cols in _DECLARED.items() for c in cols.split())
+
+EXPIRED_VERSION_EVENTS_SQL = """
+WITH v AS (SELECT loan_sk, max(CASE WHEN is_current = 0 THEN 1 ELSE 0 END) AS expired
+           FROM loan_dim GROUP BY loan_sk)
+SELECT d.month_key, count(*) AS events,
+       count(*) FILTER (WHERE v.expired = 1) AS expired,
+       count(*) FILTER (WHERE v.loan_sk IS NULL) AS unmatched
+FROM milestone_fact f JOIN date_dim d ON d.date_key = f.event_date_key
+LEFT JOIN v ON v.loan_sk = f.loan_sk
+GROUP BY d.month_key"""
+
+WEB_CODE_SPELLING_CONFLICTS_SQL = f"""
+SELECT {_norm('web_code')} AS code, count(*) AS ids,
+       count(*) FILTER (WHERE is_lead_type = 1) AS lead_type_ids,
+       list_sort(list(DISTINCT web_code)) AS spellings
+FROM web_code_dim WHERE web_code IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH ev AS (
+  SELECT 'milestone_fact' AS table_name, event_ts AS ev, load_ts FROM milestone_fact
+  WHERE event_ts IS NOT NULL
+  UNION ALL
+  SELECT 'reason_fact', CAST(strptime(CAST(event_date_key AS VARCHAR), '%Y%m%d') AS TIMESTAMP)
+         + to_seconds(coalesce(event_time_key, 0)), load_ts
+  FROM reason_fact WHERE event_date_key <> -1),
+lag AS (SELECT table_name, CAST(year(ev) * 100 + month(ev) AS INTEGER) AS month_key,
+               epoch_us(load_ts) - epoch_us(ev) AS us FROM ev)
+SELECT table_name, month_key, count(*) AS rows,
+       count(*) FILTER (WHERE us > 7 * 86400000000) AS late_rows,
+       CAST(floor(max(us) / 86400000000) AS BIGINT) AS max_lag_days
+FROM lag GROUP BY table_name, month_key"""
+
+LOAD_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count,"
+    f" count(*) FILTER (WHERE {cols.split()[0]} IS NULL) AS null_key_rows,"
+    f" count(*) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(cols.split())} FROM {t}))"
+    f" AS repeated_rows FROM {t}"
+    for t, cols in _DECLARED.items())
+
+EVENTS_BY_MONTH_SQL = """
+SELECT d.month_key, m.group_id, count(*) AS events, count(DISTINCT f.loan_sk) AS loans
+FROM milestone_fact f JOIN date_dim d ON d.date_key = f.event_date_key
+JOIN milestone_dim m ON m.milestone_sk = f.milestone_sk
+GROUP BY d.month_key, m.group_id"""
+
+LOAN_JOURNEY_SQL = """
+WITH ev AS (
+  SELECT f.loan_sk, l.loan_number, f.event_ts, m.group_id
+  FROM milestone_fact f
+  JOIN loan_dim l ON l.loan_sk = f.loan_sk AND l.is_current = 1 AND l.loan_number IS NOT NULL
+  JOIN milestone_dim m ON m.milestone_sk = f.milestone_sk),
+g AS (SELECT loan_sk, group_id, min(event_ts) AS first_ts FROM ev
+      WHERE group_id IS NOT NULL AND event_ts IS NOT NULL GROUP BY loan_sk, group_id)
+SELECT e.loan_sk, e.loan_number, count(*) AS n_events,
+       coalesce((SELECT list(g.group_id ORDER BY g.first_ts, g.group_id) FROM g
+                 WHERE g.loan_sk = e.loan_sk), []) AS journey,
+       min(e.event_ts) AS first_event_ts, max(e.event_ts) AS last_event_ts
+FROM ev e GROUP BY e.loan_sk, e.loan_number"""
+
+GROUP_FIRSTS = """
+  SELECT f.loan_sk, m.group_id, min(f.event_ts) AS first_ts
+  FROM milestone_fact f JOIN milestone_dim m ON m.milestone_sk = f.milestone_sk
+  WHERE f.loan_sk <> -1 AND m.group_id IS NOT NULL AND f.group_rank = 1
+    AND f.event_ts IS NOT NULL
+  GROUP BY f.loan_sk, m.group_id"""
+
+MILESTONE_TRANSITION_COUNTS_SQL = f"""
+WITH s AS (SELECT loan_sk, group_id,
+                  lead(group_id) OVER (PARTITION BY loan_sk ORDER BY first_ts, group_id) AS nxt
+           FROM ({GROUP_FIRSTS}))
+SELECT group_id AS from_group, nxt AS to_group, count(*) AS transitions,
+       count(DISTINCT loan_sk) AS loans
+FROM s WHERE nxt IS NOT NULL GROUP BY 1, 2"""
