@@ -305,3 +305,28 @@ def audit_sample(spark: SparkSession, source, cfg: FunnelConfig | None = None,
                              [F.col("_r").asc(), F.col("loan_number").asc()], per_stratum, "_rank")
     return picked.select("month_key", "segment", "loan_number")
 
+
+
+def referral_segment_mix(spark: SparkSession, source,
+                         cfg: FunnelConfig | None = None) -> DataFrame:
+    """Per month, the share of eligible allocations and folders from the referral segment.
+
+    Months come from either funnel; a month one funnel lacks counts 0 there.
+    Both sides are reduced to one row per month before they are joined.
+    """
+    from loanfunnel.plans.folder import folder_detail
+
+    cfg = resolve(cfg)
+    t = Sources.resolve(spark, source)
+    a = allocation_detail(spark, t, cfg).groupBy("month_key").agg(
+        count_rows("allocations"), sum_flag("is_referral", "referral_allocations"))
+    f = folder_detail(spark, t, cfg).groupBy("month_key").agg(
+        count_rows("folders"),
+        F.count(F.when(F.col("segment") == cfg.referral_label, 1)).alias("referral_folders"))
+    m = a.join(f, "month_key", "full")
+    z = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+         for c in ("allocations", "referral_allocations", "folders", "referral_folders")]
+    m = m.select("month_key", *z)
+    return m.select("*", ratio("referral_allocations", "allocations")
+                    .alias("referral_allocation_share"),
+                    ratio("referral_folders", "folders").alias("referral_folder_share"))

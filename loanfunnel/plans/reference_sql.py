@@ -632,3 +632,56 @@ WITH s AS (SELECT loan_sk, group_id,
 SELECT group_id AS from_group, nxt AS to_group, count(*) AS transitions,
        count(DISTINCT loan_sk) AS loans
 FROM s WHERE nxt IS NOT NULL GROUP BY 1, 2"""
+
+LOAN_STATUS_LATEST_SQL = """
+SELECT loan_number, closing_ts, withdrawn_ts, denied_ts, is_excluded, updated_ts FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY loan_number
+    ORDER BY updated_ts DESC NULLS LAST, closing_ts DESC NULLS LAST,
+             withdrawn_ts DESC NULLS LAST, denied_ts DESC NULLS LAST,
+             is_excluded DESC NULLS LAST) AS rn
+  FROM loan_status)
+WHERE rn = 1"""
+
+ALLOCATION_REPORT_INCREMENTAL_SQL = ALLOCATION_REPORT_SQL
+FOLDER_REPORT_INCREMENTAL_SQL = FOLDER_REPORT_SQL
+
+_BEFORE_MARK = "(SELECT * FROM milestone_fact WHERE load_ts <= TIMESTAMP '2026-12-01 00:00:00') f"
+
+ALLOCATION_REPORT_RESTATEMENT_SQL = f"""
+WITH b AS ({ALLOCATION_REPORT_SQL.replace("milestone_fact f", _BEFORE_MARK)}),
+a AS ({ALLOCATION_REPORT_SQL}),
+k AS (SELECT month_key, is_mature, is_subsegment, segment FROM b
+      UNION SELECT month_key, is_mature, is_subsegment, segment FROM a)
+SELECT k.month_key, k.is_mature, k.is_subsegment, k.segment,
+       coalesce(b.allocations, 0) AS allocations_before,
+       coalesce(a.allocations, 0) AS allocations_after,
+       coalesce(b.closed, 0) AS closed_before, coalesce(a.closed, 0) AS closed_after,
+       coalesce(b.credited, 0) AS credited_before, coalesce(a.credited, 0) AS credited_after,
+       CASE WHEN coalesce(b.allocations, 0) <> coalesce(a.allocations, 0)
+              OR coalesce(b.closed, 0) <> coalesce(a.closed, 0)
+              OR coalesce(b.credited, 0) <> coalesce(a.credited, 0) THEN 1 ELSE 0 END AS changed
+FROM k
+LEFT JOIN b USING (month_key, is_mature, is_subsegment, segment)
+LEFT JOIN a USING (month_key, is_mature, is_subsegment, segment)"""
+
+FUNNEL_REFRESH_SQL = f"""
+SELECT 'allocation_report' AS report_name,
+       (SELECT count(*) FROM ({ALLOCATION_REPORT_SQL})) AS row_count, {AS_OF} AS refresh_ts
+UNION ALL
+SELECT 'folder_report', (SELECT count(*) FROM ({FOLDER_REPORT_SQL})), {AS_OF}"""
+
+REFERRAL_SEGMENT_MIX_SQL = f"""
+WITH a AS (WITH {ALLOCATION_CTES}
+           SELECT month_key, count(*) AS n, sum(is_referral) AS r FROM detail GROUP BY 1),
+f AS (WITH {FOLDER_CTES}
+      SELECT month_key, count(*) AS n, count(*) FILTER (WHERE segment = 'Referral') AS r
+      FROM detail GROUP BY 1)
+SELECT month_key, coalesce(a.n, 0) AS allocations,
+       CAST(coalesce(a.r, 0) AS BIGINT) AS referral_allocations,
+       coalesce(f.n, 0) AS folders, CAST(coalesce(f.r, 0) AS BIGINT) AS referral_folders,
+       CASE WHEN coalesce(a.n, 0) > 0 THEN CAST(a.r AS DOUBLE) / a.n END
+         AS referral_allocation_share,
+       CASE WHEN coalesce(f.n, 0) > 0 THEN CAST(f.r AS DOUBLE) / f.n END
+         AS referral_folder_share
+FROM a FULL OUTER JOIN f USING (month_key)"""

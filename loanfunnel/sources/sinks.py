@@ -106,3 +106,16 @@ def commit_version(df: DataFrame, root: str, version: int, **marks) -> DataFrame
     row = {"version": version, **marks}
     spark.createDataFrame([row]).write.mode("append").parquet(os.path.join(root, "commit_log"))
     return out
+
+
+def last_commit(spark: SparkSession, root: str) -> dict | None:
+    """The newest committed version of a store and its marks, or None for a new store."""
+    log = commit_log(spark, root)
+    if log is None:
+        return None
+    row = log.orderBy(log["version"].desc()).limit(1).collect()
+    return row[0].asDict() if row else None
+
+
+def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
+    return spark.read.parquet(version_path(root, version))
