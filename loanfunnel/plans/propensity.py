@@ -1,4 +1,4 @@
-"""Propensity scores for recent eligible allocations.
+"""Propensity scores for recent eligible allocations, and a loss-reason classifier.
 
 A logistic regression learns, from allocations of older months and their
 outcomes, the chance that an allocation closes (or reaches a folder); it
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ from loanfunnel.config import (
     resolve,
 )
 from loanfunnel.plans.allocation import allocation_detail, with_foldered
+from loanfunnel.plans.folder import folder_detail
 from loanfunnel.sources.tables import Sources
 
 # Months learned from and months scored by the standard runs (yyyyMM).
@@ -121,3 +122,55 @@ def folder_propensity(spark: SparkSession, source, cfg: FunnelConfig | None = No
                       score_until: int = SCORE_UNTIL) -> DataFrame:
     """Chance of reaching a folder after allocation, for each row of the scoring months."""
     return _propensity(spark, source, cfg, "foldered", train_until, score_from, score_until)
+
+
+REASON_FEATURES = ["prior_events", "had_application", "had_credit", "had_folder", "is_referral",
+                   "closed", "withdrawn", "denied", "log_days_to_kill", "weekday", "hour"]
+
+
+def loss_reason_classifier(spark: SparkSession, source, cfg: FunnelConfig | None = None,
+                           train_until: int = TRAIN_UNTIL) -> DataFrame:
+    """Predicted latest loss reason of every killed eligible folder.
+
+    A multinomial logistic regression learns from the killed folders of
+    months up to ``train_until`` whose reason is known, using the folder's
+    milestone history up to the folder day, its referral segment, whether it
+    closed, whether it was withdrawn or only denied, the days from folder to
+    kill, and the folder's weekday and hour.  Every killed folder is scored;
+    ``kill_reason`` keeps the known reason (null when none was recorded) next
+    to ``predicted_reason`` and its ``probability``.
+    """
+    cfg = resolve(cfg)
+    t = Sources.resolve(spark, source)
+    d = folder_detail(spark, t, cfg).where(F.col("kill_ts").isNotNull())
+    kill_days = F.timestamp_diff("SECOND", F.col("event_ts"), F.col("kill_ts")) / F.lit(86400.0)
+    d = d.select(
+        "*",
+        F.when(F.col("segment") == cfg.referral_label, 1).otherwise(0).alias("is_referral"),
+        F.when(F.col("withdrawn_ts").isNotNull(), 1).otherwise(0).alias("withdrawn"),
+        F.when(F.col("withdrawn_ts").isNull() & F.col("denied_ts").isNotNull(), 1)
+        .otherwise(0).alias("denied"),
+        F.coalesce(F.signum(kill_days) * F.log1p(F.abs(kill_days)), F.lit(0.0))
+        .alias("log_days_to_kill"),
+        F.coalesce(F.dayofweek("event_ts"), F.lit(0)).alias("weekday"),
+        F.coalesce(F.hour("event_ts"), F.lit(0)).alias("hour"))
+    rows = history_features(t, d).select(
+        "*", *[F.col(c).cast("double").alias(f"_f_{c}") for c in REASON_FEATURES])
+    train = rows.where((F.col("month_key") <= train_until) & F.col("kill_reason").isNotNull())
+    indexer = StringIndexer(inputCol="kill_reason", outputCol="_label", handleInvalid="skip",
+                            stringOrderType="alphabetAsc")
+    assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in REASON_FEATURES],
+                                outputCol="_raw", handleInvalid="keep")
+    scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True)
+    lr = LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial",
+                            regParam=0.01, maxIter=100, probabilityCol="_prob",
+                            predictionCol="_pred")
+    model = Pipeline(stages=[indexer, assembler, scaler, lr]).fit(train)
+    labels = model.stages[0].labels
+    to_text = IndexToString(inputCol="_pred", outputCol="predicted_reason", labels=labels)
+    # The scoring rows need no label column, so the indexer stage is skipped.
+    scored = model.stages[3].transform(model.stages[2].transform(
+        model.stages[1].transform(rows)))
+    scored = to_text.transform(scored)
+    return scored.select("loan_sk", "lead_id", "month_key", "kill_reason", "predicted_reason",
+                         F.array_max(vector_to_array("_prob")).alias("probability"))
