@@ -182,18 +182,46 @@ def time_to_close_quantiles(spark: SparkSession, source,
 
 def _exact_quantiles(d: DataFrame, keys: list[str], value: str, qs: dict[str, float],
                      count_name: str) -> DataFrame:
-    vals = d.groupBy(*keys, value).agg(count_rows("_n"))
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    wall = Window.partitionBy(*keys)
-    cum = (vals.withColumn("_cum", F.sum("_n").over(w))
-           .withColumn("_tot", F.sum("_n").over(wall)))
-    aggs = []
-    for name, q in qs.items():
-        # cum >= q * tot in exact integer arithmetic (q = num / den)
-        frac = Fraction(q).limit_denominator(10_000)
-        reached = F.col("_cum") * frac.denominator >= F.col("_tot") * frac.numerator
-        aggs.append(F.min(F.when(reached, F.col(value))).alias(name))
-    return cum.groupBy(*keys).agg(F.max("_tot").cast("long").alias(count_name), *aggs)
+    """Exact q-quantiles per group: the smallest value v with count(x <= v) >= q * n.
+
+    Done in two passes so that no task holds a whole group.  Values are
+    first counted per whole-unit bucket (floor of the value); cumulative
+    bucket counts, a table of one row per (group, bucket), locate for each
+    quantile the bucket holding its rank.  Only the values of those buckets
+    are then ranked, each bucket in its own window partition.
+    """
+    qfrac = {name: Fraction(q).limit_denominator(10_000) for name, q in qs.items()}
+    vals = (d.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(count_rows("_n"))
+            .withColumn("_b", F.floor(F.col(value)).cast("long")))
+    buckets = vals.groupBy(*keys, "_b").agg(F.sum("_n").alias("_nb"))
+    upto = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    buckets = (buckets.withColumn("_cum", F.sum("_nb").over(upto))
+               .withColumn("_tot", F.sum("_nb").over(Window.partitionBy(*keys)))
+               .withColumn("_before", F.col("_cum") - F.col("_nb")))
+    # Rank of each quantile: ceil(q * n) = (n * num + den - 1) div den, at least 1.
+    targets = []
+    for name, f in qfrac.items():
+        rank = F.greatest(F.lit(1), ((F.col("_tot") * f.numerator + f.denominator - 1)
+                                     / F.lit(f.denominator)).cast("long"))
+        targets.append(
+            buckets.withColumn("_r", rank)
+            .where((F.col("_before") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
+            .select(*keys, "_b", F.lit(name).alias("_q"),
+                    (F.col("_r") - F.col("_before")).alias("_rin")))
+    target = targets[0]
+    for extra in targets[1:]:
+        target = target.unionByName(extra)
+    inside = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, 0)
+    ranked = (vals.join(target.select(*keys, "_b").distinct(), [*keys, "_b"], "left_semi")
+              .withColumn("_cin", F.sum("_n").over(inside)))
+    picked = (ranked.join(target, [*keys, "_b"])
+              .where(F.col("_cin") >= F.col("_rin"))
+              .groupBy(*keys, "_q").agg(F.min(value).alias("_v")))
+    totals = buckets.groupBy(*keys).agg(F.max("_tot").cast("long").alias(count_name))
+    wide = picked.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name in qs])
+    return totals.join(wide, keys, "left").select(*keys, count_name, *qs)
 
 
 def time_to_close_quantiles_approx(spark: SparkSession, source, cfg: FunnelConfig | None = None,
