@@ -35,6 +35,43 @@ def earliest_per_key(df: DataFrame, key, ts: str, payload: list[str] | None = No
     return out.select(*keys, *[F.col(f"{name}.{c}").alias(c) for c in [ts, *payload]])
 
 
+_EPOCH = "1970-01-01 00:00:00"
+# Order codes of null times lie below every timed code (times of year 1 and later).
+_NULL_CODE = -(1 << 62)
+
+
+def micros_since_epoch(col) -> Column:
+    """Microseconds from 1970-01-01 to a zone-less timestamp; no zone or DST enters."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _c(col))
+
+
+def earliest_tagged(df: DataFrame, key, ts: str, tag: str, tags, name: str = "_first"
+                    ) -> DataFrame:
+    """One row per key: the smallest ``ts`` (a null time counts as earliest) and the
+    ``tag`` of that row, ties going to the tag listed first in ascending order.
+
+    The ordering (null first, time, tag rank) is packed into one long per row,
+    ``micros * 2^bits + rank``, so the reduction is a plain ``min`` that runs
+    as a hash aggregation with map-side combine, the cheapest plan Spark has
+    for a hot key.  ``tags`` is the fixed, short list of values ``tag`` takes.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    tags = sorted(tags)
+    bits = max(1, (len(tags) - 1).bit_length())
+    if bits > 4:
+        raise ValueError("at most 16 tags can be packed next to a timestamp")
+    scale = 1 << bits
+    rank = (F.array_position(F.array(*[F.lit(x) for x in tags]), F.col(tag)) - 1)
+    code = F.when(F.col(ts).isNull(), F.lit(_NULL_CODE) + rank).otherwise(
+        micros_since_epoch(ts) * F.lit(scale) + rank)
+    g = (df.where(rank >= 0).groupBy(*keys)
+         .agg(F.min(code).alias("_code"), F.min(ts).alias("_ts")))
+    first_ts = F.when(F.col("_code") >= F.lit(_NULL_CODE + scale), F.col("_ts"))
+    first_tag = F.element_at(F.array(*[F.lit(x) for x in tags]),
+                             (F.pmod(F.col("_code"), F.lit(scale)) + 1).cast("int"))
+    return g.select(*keys, first_ts.alias(ts), first_tag.alias(tag))
+
+
 def latest_per_key(df: DataFrame, key, order: list[Column], payload: list[str],
                    name: str = "last") -> DataFrame:
     """One row per key: the row with the greatest ``order`` struct, and its payload.

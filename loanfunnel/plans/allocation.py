@@ -26,7 +26,7 @@ from loanfunnel.functions.columns import (
 from loanfunnel.operators.filters import first_occurrence
 from loanfunnel.operators.joins import events_in_groups, month_of_day
 from loanfunnel.operators.metrics import count_rows, sum_flag
-from loanfunnel.operators.ranking import earliest_per_key, top_n_per_group
+from loanfunnel.operators.ranking import earliest_tagged, top_n_per_group
 from loanfunnel.plans.cohorts import allocation_cohort
 from loanfunnel.plans.enrichment import ENRICHED_COLUMNS, eligible_cohort
 from loanfunnel.sources.sinks import replace_table, stage_clustered, stage_result, table_path
@@ -43,12 +43,13 @@ def earliest_credit_pull(spark: SparkSession, source, cfg: FunnelConfig | None =
 
     Every credit group has its own stored rank 1, so the first pull overall
     is the earliest of those; a null event time counts as earliest, as in a
-    ranking ordered by time.  Aggregated per loan with map-side combine.
+    ranking ordered by time; equal times go to the smaller group.  One hash
+    aggregation per loan with map-side combine.
     """
     cfg = resolve(cfg)
     t = Sources.resolve(spark, source)
     cand = events_in_groups(t, cfg.credit_groups, first_occurrence(t.milestone_fact))
-    first = earliest_per_key(cand, "loan_sk", "event_ts", ["group_id"], null_first=True)
+    first = earliest_tagged(cand, "loan_sk", "event_ts", "group_id", cfg.credit_groups)
     return first.select("loan_sk", F.col("event_ts").alias("first_credit_ts"),
                         F.col("group_id").alias("credit_group"))
 
