@@ -293,3 +293,37 @@ def close_survival_curve(spark: SparkSession, source, cfg: FunnelConfig | None =
         (F.col("_total") - F.col("gone_s")).cast("long").alias("at_risk"),
         F.col("closed_by").cast("long"),
         (1.0 - surv).alias("close_prob"))
+
+
+# Status changes that count as a loan's status: event type 2 with one of these statuses.
+STATUS_CHANGE_EVENT = 2
+STATUS_CHANGE_STATUSES = (84, 87)
+
+
+def latest_valid_status(loans: DataFrame, txns: DataFrame, bridge: DataFrame,
+                        event_type: int = STATUS_CHANGE_EVENT,
+                        statuses=STATUS_CHANGE_STATUSES) -> DataFrame:
+    """Each loan's latest valid status change, with its reason when one exists.
+
+    ``txns`` holds status transactions (``loan_number, txn_ts, event_type_id,
+    status_id, is_deleted, is_rolled_back, bridge_sk``); a change is valid when
+    it has the event type and one of the statuses and is neither deleted nor
+    rolled back (a null flag counts as not set).  Reasons come from the
+    bridge by a left join, so a change without a reason can still be the
+    latest; among the reason pairs of one change the smallest keys win, a
+    missing pair first.  Every row of ``loans`` (which needs ``loan_number``)
+    is kept; loans without a valid change get nulls.
+    """
+    valid = txns.where(
+        (F.col("event_type_id") == event_type) & F.col("status_id").isin(list(statuses))
+        & (F.coalesce(F.col("is_deleted"), F.lit(0)) == 0)
+        & (F.coalesce(F.col("is_rolled_back"), F.lit(0)) == 0))
+    cand = valid.join(bridge.select("bridge_sk", "reason_sk", "reason", "subreason_sk",
+                                    "subreason"), "bridge_sk", "left")
+    order = [F.col("txn_ts").isNotNull(), F.col("txn_ts"),
+             F.col("reason_sk").isNull(), -F.col("reason_sk"),
+             F.col("subreason_sk").isNull(), -F.col("subreason_sk")]
+    payload = ["txn_ts", "status_id", "reason_sk", "reason", "subreason_sk", "subreason"]
+    best = latest_per_key(cand.where(F.col("loan_number").isNotNull()), "loan_number",
+                          order, payload)
+    return loans.join(best, "loan_number", "left")
