@@ -62,3 +62,26 @@ def test_absorption_matches_brute_force(spark, sf001):
     for g, p in want.items():
         assert 0.0 <= got[g] <= 1.0
         assert np.isclose(got[g], p, rtol=1e-6, atol=1e-9), (g, got[g], p)
+
+
+def test_approximate_quartiles_within_rank_error(spark, sf01):
+    import math
+
+    from loanfunnel.plans import folder
+
+    got = {r.month_key: r for r in folder.time_to_close_quantiles_approx(spark, sf01).collect()}
+    values: dict[int, list[float]] = {}
+    for r in folder.folder_detail(spark, sf01).where("closed = 1").collect():
+        values.setdefault(r.month_key, []).append(r.days_to_close)
+    assert set(got) == set(values)
+    for month, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        row = got[month]
+        assert row.converted == n
+        for q, v in ((0.25, row.q25_days), (0.5, row.q50_days), (0.75, row.q75_days)):
+            exact = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks, (month, q, v)
+            assert min(abs(rk - exact) for rk in ranks) <= 0.01 * n + 1e-9
+        assert vals[0] <= row.q25_days <= row.q50_days <= row.q75_days <= vals[-1]
