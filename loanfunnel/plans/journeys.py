@@ -39,7 +39,9 @@ def loan_journey(spark: SparkSession, source, cfg: FunnelConfig | None = None) -
     ev = (t.milestone_fact.select("loan_sk", "milestone_sk", "event_ts")
           .join(current_loans(t), "loan_sk")
           .join(t.milestone_dim.select("milestone_sk", "group_id"), "milestone_sk"))
-    per_group = ev.groupBy("loan_sk", "loan_number", "group_id").agg(
+    # One shuffle by loan: both groupings below are finer than or equal to the
+    # loan, so they run inside that partitioning without further exchanges.
+    per_group = ev.repartition("loan_sk").groupBy("loan_sk", "loan_number", "group_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("event_ts").alias("_first"),
         F.max("event_ts").alias("_last"))
     step = F.when(F.col("group_id").isNotNull() & F.col("_first").isNotNull(),
@@ -58,13 +60,16 @@ def group_sequences(t: Sources) -> DataFrame:
     """Each loan's groups with their first time and position (1, 2, ...) in its journey.
 
     First time = earliest timed stored rank-1 event of the group; groups
-    without one have no place in the order and are left out.
+    without one have no place in the order and are left out.  Rank-1 rows are
+    about one per loan and group, so they are shuffled once by loan, and the
+    grouping and the per-loan windows after it reuse that partitioning.
     """
     ms = t.milestone_dim.where(F.col("group_id").isNotNull()).select("milestone_sk", "group_id")
     firsts = (first_occurrence(t.milestone_fact)
               .where((F.col("loan_sk") != UNKNOWN_LOAN) & F.col("event_ts").isNotNull())
               .select("loan_sk", "milestone_sk", "event_ts")
               .join(ms, "milestone_sk")
+              .repartition("loan_sk")
               .groupBy("loan_sk", "group_id").agg(F.min("event_ts").alias("first_ts")))
     w = Window.partitionBy("loan_sk").orderBy("first_ts", "group_id")
     return firsts.withColumn("pos", F.row_number().over(w))
