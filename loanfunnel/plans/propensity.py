@@ -50,20 +50,24 @@ FEATURES = ["prior_events", "had_application", "had_credit", "had_folder", "is_r
 def history_features(t: Sources, rows: DataFrame) -> DataFrame:
     """Milestone history of each (loan_sk, event_date_key) of ``rows``, up to that day.
 
-    Computed once per distinct pair and joined back, so repeated rows share it.
+    Events are first counted per (loan, day, group) with map-side combine, so
+    a loan with a very large number of events (such as the unknown-loan
+    member) is one small row set before the join.  The history is computed
+    once per distinct (loan, day) and joined back, so repeated rows share it.
     """
     keys = rows.select("loan_sk", F.col("event_date_key").alias("_as_of")).distinct()
     ms = t.milestone_dim.select("milestone_sk", "group_id")
     ev = (t.milestone_fact.where(F.col("event_date_key") > 0)
           .select("loan_sk", "milestone_sk", "event_date_key")
-          .join(ms, "milestone_sk", "left"))
+          .join(ms, "milestone_sk", "left")
+          .groupBy("loan_sk", "event_date_key", "group_id").agg(F.count(F.lit(1)).alias("_n")))
     past = keys.join(ev, "loan_sk").where(F.col("event_date_key") <= F.col("_as_of"))
 
     def had(groups) -> F.Column:
         return F.max(F.when(F.col("group_id").isin(list(groups)), 1).otherwise(0))
 
     hist = past.groupBy("loan_sk", "_as_of").agg(
-        F.count(F.lit(1)).alias("prior_events"),
+        F.sum("_n").alias("prior_events"),
         had([GROUP_APPLICATION]).alias("had_application"),
         had([GROUP_SOFT_CREDIT, GROUP_HARD_CREDIT]).alias("had_credit"),
         had([GROUP_FOLDER]).alias("had_folder"))
