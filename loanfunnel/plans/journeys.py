@@ -32,18 +32,22 @@ MAX_CHAIN_STATES = 1000
 def loan_journey(spark: SparkSession, source, cfg: FunnelConfig | None = None) -> DataFrame:
     """Per current numbered loan version, its milestone groups in order of first occurrence.
 
-    Events are reduced to one row per (loan, group) first, then each loan's
-    few groups are sorted by their earliest time (ties by smaller group).
+    Events are first reduced per (loan version, milestone) with map-side
+    combine, so even a loan version holding a large share of all events (the
+    unknown-loan member) is a few rows before the join to current loans.  The
+    join's output is partitioned by loan, and the per-(loan, group) and
+    per-loan groupings run inside that partitioning; each loan's few groups
+    are then sorted by their earliest time (ties by smaller group).
     """
     t = Sources.resolve(spark, source)
-    ev = (t.milestone_fact.select("loan_sk", "milestone_sk", "event_ts")
-          .join(current_loans(t), "loan_sk")
-          .join(t.milestone_dim.select("milestone_sk", "group_id"), "milestone_sk"))
-    # One shuffle by loan: both groupings below are finer than or equal to the
-    # loan, so they run inside that partitioning without further exchanges.
-    per_group = ev.repartition("loan_sk").groupBy("loan_sk", "loan_number", "group_id").agg(
+    per_ms = t.milestone_fact.groupBy("loan_sk", "milestone_sk").agg(
         F.count(F.lit(1)).alias("_n"), F.min("event_ts").alias("_first"),
         F.max("event_ts").alias("_last"))
+    ev = (per_ms.join(current_loans(t), "loan_sk")
+          .join(t.milestone_dim.select("milestone_sk", "group_id"), "milestone_sk"))
+    per_group = ev.groupBy("loan_sk", "loan_number", "group_id").agg(
+        F.sum("_n").alias("_n"), F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"))
     step = F.when(F.col("group_id").isNotNull() & F.col("_first").isNotNull(),
                   F.struct(F.col("_first").alias("ts"), F.col("group_id").alias("g")))
     per_loan = per_group.groupBy("loan_sk", "loan_number").agg(
