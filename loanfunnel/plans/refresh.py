@@ -65,8 +65,14 @@ def _loaded_between(df: DataFrame, low: dt.datetime, high: dt.datetime) -> DataF
 _EMPTY_MARK = dt.datetime(1900, 1, 1)
 
 
-def _max_load(df: DataFrame) -> dt.datetime:
-    """The newest load time of a fact; an empty fact gives a mark before any load."""
+def _max_load(df: DataFrame, upto: dt.datetime | None = None) -> dt.datetime:
+    """The newest load time of a fact, among rows loaded by ``upto`` when given.
+
+    This is the mark a run records: the highest load time it processed.  A
+    fact with no such rows gives a mark before any load.
+    """
+    if upto is not None:
+        df = _loaded_by(df, upto)
     return df.agg(F.max("load_ts")).first()[0] or _EMPTY_MARK
 
 
@@ -116,7 +122,7 @@ def refresh_allocation_store(spark: SparkSession, source, root: str,
     t = Sources.resolve(spark, source)
     fact = t.milestone_fact
     state = last_commit(spark, root)
-    mark = upto or _max_load(fact)
+    mark = _max_load(fact, upto)
     if state is not None:
         prev = dt.datetime.strptime(state["milestone_mark"], _TS_FORMAT)
         stored = read_version(spark, root, state["version"])
@@ -233,7 +239,7 @@ def refresh_folder_store(spark: SparkSession, source, root: str,
     t = Sources.resolve(spark, source)
     facts = ("milestone_fact", "reason_fact")
     state = last_commit(spark, root)
-    marks = {f: (upto or _max_load(t.table(f))) for f in facts}
+    marks = {f: _max_load(t.table(f), upto) for f in facts}
     if state is not None:
         prev = {f: dt.datetime.strptime(state[f"{f}_mark"], _TS_FORMAT) for f in facts}
         stored = read_version(spark, root, state["version"])
