@@ -38,3 +38,18 @@ def test_staged_reports_replace_earlier_runs(spark, tmp_path):
     assert_same_rows([tuple(r) for r in fold.collect()], golden.EXPECTED_FOLDER)
     stored = spark.read.parquet(str(tmp_path / "loanfunnel" / "allocation_report"))
     assert stored.count() == len(golden.EXPECTED_ALLOCATION)
+
+
+def test_refresh_after_a_stopped_run_replaces_its_leftovers(spark, tmp_path):
+    from loanfunnel.plans import refresh
+
+    cfg = golden.CONFIG.with_(work_dir=str(tmp_path))
+    out = tmp_path / "loanfunnel" / "allocation_report"
+    # Leftovers of a made-up stopped run: a partial output folder with unrelated rows.
+    spark.createDataFrame([(1, "partial")], "month_key int, segment string").write.parquet(str(out))
+    manifest = {r.report_name: r for r in
+                refresh.funnel_refresh(spark, golden.sources(spark), cfg).collect()}
+    assert manifest["allocation_report"].row_count == len(golden.EXPECTED_ALLOCATION)
+    assert manifest["folder_report"].row_count == len(golden.EXPECTED_FOLDER)
+    stored = spark.read.parquet(str(out))
+    assert_same_rows([tuple(r)[:-1] for r in stored.collect()], golden.EXPECTED_ALLOCATION)
