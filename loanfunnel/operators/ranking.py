@@ -1,12 +1,13 @@
 """Top-one-per-key and top-n-per-group.
 
-"Earliest" and "latest" per loan are written as aggregations of a struct
-(``min``/``max`` compare structs field by field) instead of a ranking window.
-The aggregate runs partially on the map side, so a hot key (the unknown-loan
-member can hold a large share of all events) is reduced inside each task
-before the shuffle, while a window would pull every row of that key into one
-task.  The struct's leading fields encode the ordering, including where
-nulls sort; the remaining fields carry the payload of the winning row.
+"Earliest" and "latest" per loan are aggregations instead of ranking
+windows.  An aggregate runs partially on the map side, so a hot key (the
+unknown-loan member can hold a large share of all events) is reduced inside
+each task before the shuffle, while a window would pull every row of that key
+into one task.  ``earliest_tagged`` packs its ordering into one long, which
+Spark reduces with a hash aggregation; ``latest_per_key`` takes the maximum of
+a struct whose leading fields encode the ordering (including where nulls
+sort) and whose remaining fields carry the payload of the winning row.
 """
 
 from __future__ import annotations
@@ -19,22 +20,6 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def earliest_per_key(df: DataFrame, key, ts: str, payload: list[str] | None = None,
-                     null_first: bool = True, name: str = "first") -> DataFrame:
-    """One row per key: the row with the smallest ``ts`` and its payload.
-
-    With ``null_first`` a null ``ts`` counts as earliest (it wins and the
-    result is null), as a ranking ordered by ``ts`` ascending does.
-    Otherwise null times are skipped.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    payload = payload or []
-    lead = F.col(ts).isNotNull() if null_first else F.col(ts).isNull()
-    best = F.min(F.struct(lead.alias("_o"), F.col(ts).alias(ts), *[F.col(p) for p in payload]))
-    out = df.groupBy(*keys).agg(best.alias(name))
-    return out.select(*keys, *[F.col(f"{name}.{c}").alias(c) for c in [ts, *payload]])
-
-
 _EPOCH = "1970-01-01 00:00:00"
 # Order codes of null times lie below every timed code (times of year 1 and later).
 _NULL_CODE = -(1 << 62)
