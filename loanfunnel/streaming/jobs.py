@@ -7,9 +7,10 @@ job neither loses nor re-counts rows.  Results go to tables under a sink
 folder:
 
 * keyed results (counts per month or day, the latest reason per loan) are
-  upserted per micro-batch into a versioned table: version ``n`` is written
-  by micro-batch ``n`` from the newest version before it, so a micro-batch
-  that is re-executed after a failure rewrites the same version;
+  written per micro-batch as a change set of the updated keys only, and read
+  back as the newest row per key, so a micro-batch costs its own rows, not a
+  rewrite of the whole table, and a re-executed micro-batch replaces its own
+  change set;
 * the de-duplicated event stream is appended through Spark's file sink,
   whose log makes each micro-batch's files visible exactly once.
 
@@ -30,7 +31,7 @@ from loanfunnel.operators.filters import first_occurrence, in_date_window
 from loanfunnel.operators.joins import banker_owners, current_loans, milestones_in, month_of_day
 from loanfunnel.plans.folder import latest_reason_order, REASON_COLUMNS
 from loanfunnel.sources.schemas import SCHEMAS
-from loanfunnel.sources.sinks import commit_log, commit_version, read_version
+from loanfunnel.sources.sinks import read_if_exists
 from loanfunnel.sources.tables import Sources
 
 LATE_AFTER_DAYS = 7
@@ -46,43 +47,33 @@ def read_fact_stream(spark: SparkSession, landing: str, table: str = "milestone_
             .parquet(landing))
 
 
-def latest_table(spark: SparkSession, root: str, before: int | None = None) -> tuple:
-    """(version, DataFrame) of the newest committed version of a keyed table, or (0, None).
+def keyed_changes(root: str):
+    """A ``foreachBatch`` function that records each micro-batch's updated rows.
 
-    With ``before``, only versions older than it count.
-    """
-    log = commit_log(spark, root)
-    if log is None:
-        return 0, None
-    if before is not None:
-        log = log.where(F.col("version") < before)
-    row = log.agg(F.max("version")).first()[0]
-    if row is None:
-        return 0, None
-    return row, read_version(spark, root, row)
-
-
-def keyed_upsert(root: str, keys: list[str]):
-    """A ``foreachBatch`` function that upserts each micro-batch into the table at ``root``.
-
-    Rows of the micro-batch replace the stored rows with the same key.
+    The rows of micro-batch ``n`` are written as change set ``_batch=n`` of
+    the table at ``root`` (overwriting only that partition), so the cost of a
+    micro-batch is its own rows, and a micro-batch re-executed after a failure
+    rewrites the same change set instead of adding a second one.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = batch_id + 1
-        _, stored = latest_table(spark, root, before=version)
-        rows = batch
-        if stored is not None:
-            rows = stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        commit_version(rows, root, version)
+        (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_batch").parquet(root))
 
     return apply
 
 
-def read_keyed(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current contents of a keyed table written by ``keyed_upsert``."""
-    return latest_table(spark, root)[1]
+def read_keyed(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
+    """The current rows of a keyed table written by ``keyed_changes``: per key, the
+    row of its newest change set (a partial aggregation per key)."""
+    changes = read_if_exists(spark, root)
+    if changes is None:
+        return None
+    cols = [c for c in changes.columns if c not in (*keys, "_batch")]
+    newest = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*cols), F.col("_batch")).alias("_row"))
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def run(query_writer, checkpoint: str) -> StreamingQuery:
@@ -120,7 +111,7 @@ def start_allocation_counts(events: DataFrame, t: Sources, sink: str, checkpoint
                             cfg: FunnelConfig | None = None) -> StreamingQuery:
     counts = allocation_counts(events, t, cfg)
     return run(counts.writeStream.outputMode("update")
-               .foreachBatch(keyed_upsert(sink, ["month_key"])), checkpoint)
+               .foreachBatch(keyed_changes(sink)), checkpoint)
 
 
 def latest_reasons(events: DataFrame, t: Sources, cfg: FunnelConfig | None = None) -> DataFrame:
@@ -146,7 +137,7 @@ def start_latest_reasons(events: DataFrame, t: Sources, sink: str, checkpoint: s
                          cfg: FunnelConfig | None = None) -> StreamingQuery:
     best = latest_reasons(events, t, cfg)
     return run(best.writeStream.outputMode("update")
-               .foreachBatch(keyed_upsert(sink, ["loan_sk"])), checkpoint)
+               .foreachBatch(keyed_changes(sink)), checkpoint)
 
 
 def dedup_events(events: DataFrame, delay: str = "7 days") -> DataFrame:
@@ -181,7 +172,7 @@ def event_lateness(events: DataFrame) -> DataFrame:
 
 def start_event_lateness(events: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     return run(event_lateness(events).writeStream.outputMode("update")
-               .foreachBatch(keyed_upsert(sink, ["event_day"])), checkpoint)
+               .foreachBatch(keyed_changes(sink)), checkpoint)
 
 
 def sink_paths(root: str, name: str) -> tuple[str, str]:
