@@ -12,20 +12,11 @@ from pyspark.sql import functions as F
 from loanfunnel.functions.columns import in_codes, norm_code
 
 
-def require_key(df: DataFrame, col: str) -> DataFrame:
-    """Drop rows whose key is null."""
-    return df.where(F.col(col).isNotNull())
-
-
 def first_occurrence(df: DataFrame, rank_col: str = "group_rank") -> DataFrame:
     """Keep the stored first occurrence (rank 1); a null rank is dropped, ranks are never recomputed."""
     return df.where(F.col(rank_col) == 1)
 
 
-def in_groups(df: DataFrame, col: str, ids) -> DataFrame:
-    return df.where(F.col(col).isin(list(ids)))
-
-
 def in_date_window(df: DataFrame, key: str, start: int, end: int) -> DataFrame:
     """Inclusive day-key window; filters the stored key so it reaches the Parquet scan."""
     return df.where(F.col(key).between(start, end))

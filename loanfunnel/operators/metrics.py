@@ -32,10 +32,11 @@ def mean_days(seconds: str, name: str) -> Column:
 
 
 def funnel_counts(df: DataFrame, keys: list[str], entered: str,
-                  flags: dict[str, str]) -> DataFrame:
-    """Row count plus sums of outcome flags per group (map-side partial aggregation)."""
+                  flags: dict[str, str], *extra: Column) -> DataFrame:
+    """Row count plus sums of outcome flags (``{output: flag column}``) per group,
+    and any ``extra`` aggregates; Spark combines them map-side before the shuffle."""
     aggs = [count_rows(entered)] + [sum_flag(src, dst) for dst, src in flags.items()]
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*aggs, *extra)
 
 
 def conversion_rate(num: str, den: str, name: str) -> Column:

@@ -25,7 +25,7 @@ from loanfunnel.functions.columns import (
 )
 from loanfunnel.operators.filters import first_occurrence
 from loanfunnel.operators.joins import events_in_groups, month_of_day
-from loanfunnel.operators.metrics import count_rows, sum_flag
+from loanfunnel.operators.metrics import conversion_rate, count_rows, funnel_counts, sum_flag
 from loanfunnel.operators.ranking import earliest_tagged, top_n_per_group
 from loanfunnel.plans.cohorts import allocation_cohort
 from loanfunnel.plans.enrichment import ENRICHED_COLUMNS, eligible_cohort
@@ -98,10 +98,10 @@ def allocation_detail(spark: SparkSession, source, cfg: FunnelConfig | None = No
 
 
 def report_from(detail: DataFrame, cfg: FunnelConfig) -> DataFrame:
-    rep = detail.groupBy(*REPORT_KEYS).agg(count_rows("allocations"), sum_flag("closed"),
-                                           sum_flag("credited"))
+    rep = funnel_counts(detail, REPORT_KEYS, "allocations",
+                        {"closed": "closed", "credited": "credited"})
     return rep.select(*REPORT_KEYS, "allocations", "closed", "credited",
-                      ratio("closed", "allocations").alias("close_rate"),
+                      conversion_rate("closed", "allocations", "close_rate"),
                       ts_literal(cfg.as_of).alias("refresh_ts"))
 
 

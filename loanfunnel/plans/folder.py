@@ -26,7 +26,7 @@ from loanfunnel.functions.columns import (
     ts_literal,
 )
 from loanfunnel.operators.joins import expand_reasons
-from loanfunnel.operators.metrics import count_rows, mean_days, sum_flag
+from loanfunnel.operators.metrics import count_rows, funnel_counts, mean_days
 from loanfunnel.operators.ranking import latest_per_key, top_n_per_group
 from loanfunnel.plans.cohorts import folder_cohort
 from loanfunnel.plans.enrichment import ENRICHED_COLUMNS, eligible_cohort
@@ -107,9 +107,8 @@ def folder_detail(spark: SparkSession, source, cfg: FunnelConfig | None = None)
 
 
 def report_from(detail: DataFrame) -> DataFrame:
-    return detail.groupBy(*REPORT_KEYS).agg(
-        count_rows("folders"), sum_flag("closed", "converted"),
-        mean_days("seconds_to_close", "avg_days_to_close"))
+    return funnel_counts(detail, REPORT_KEYS, "folders", {"converted": "closed"},
+                         mean_days("seconds_to_close", "avg_days_to_close"))
 
 
 def folder_report(spark: SparkSession, source, cfg: FunnelConfig | None = None) -> DataFrame:
