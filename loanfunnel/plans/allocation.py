@@ -58,13 +58,15 @@ def first_later_event(t: Sources, entries: DataFrame, groups, name: str) -> Data
     """For each distinct (loan_sk, event_ts) of ``entries``, the earliest stored
     first occurrence of ``groups`` strictly after it (null times never count).
 
-    The candidate events are first reduced to the loans present in
-    ``entries`` with a semi-join, then joined on loan_sk and aggregated.
+    The candidates are stored first occurrences, about one per loan and
+    group; repeated rows are collapsed to distinct times and the candidates
+    are cut to the loans present in ``entries`` with a semi-join before the
+    per-loan join and aggregation.
     """
     keys = entries.select("loan_sk", "event_ts").where(F.col("event_ts").isNotNull()).distinct()
     cand = (events_in_groups(t, groups, first_occurrence(t.milestone_fact))
             .where(F.col("event_ts").isNotNull())
-            .select("loan_sk", F.col("event_ts").alias("_later_ts"))
+            .select("loan_sk", F.col("event_ts").alias("_later_ts")).distinct()
             .join(keys.select("loan_sk").distinct(), "loan_sk", "left_semi"))
     later = (keys.join(cand, "loan_sk")
              .where(F.col("_later_ts") > F.col("event_ts"))
