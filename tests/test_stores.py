@@ -43,3 +43,18 @@ def test_incremental_restart_after_stop(spark, sf001):
     full = allocation.allocation_report(spark, t)
     assert_same_rows(_rows(out), _rows(full))
     assert_same_rows(_rows(again), _rows(full))
+
+
+def test_folder_store_restart_and_catch_up(spark, sf001):
+    from loanfunnel.plans import folder
+
+    t = Sources.parquet(spark, sf001)
+    root = tempfile.mkdtemp(prefix="folder-store-")
+    refresh.refresh_folder_store(spark, t, root, refresh.INCREMENTAL_FIRST_MARK)
+    # A stopped second run left an uncommitted version behind.
+    read_version(spark, root, 1).limit(2).write.mode("overwrite").parquet(version_path(root, 2))
+    out = refresh.refresh_folder_store(spark, t, root)
+    again = refresh.refresh_folder_store(spark, t, root)
+    full = [tuple(r) for r in folder.folder_report(spark, t).collect()]
+    assert_same_rows(_rows(out), full)
+    assert_same_rows(_rows(again), full)
