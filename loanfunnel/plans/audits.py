@@ -59,30 +59,32 @@ def orphan_fact_keys(spark: SparkSession, source, cfg: FunnelConfig | None = Non
     """Rows whose foreign key has no row in the referenced dimension, per checked column.
 
     Each source table is scanned once: its checked columns are stacked into
-    ``(check_name, key)`` pairs and counted per pair with a partial
-    aggregation, so a hot key is one row per task.  The counted keys are
-    then left-joined to the distinct keys of every target (any version).
+    ``(check, target, key)`` rows and counted per key with a partial
+    aggregation, so a hot key is one row per task.  Each target column is
+    read once for its distinct keys (any version), and the counted keys are
+    left-joined to them.
     """
     t = Sources.resolve(spark, source)
-    order = {name: i for i, (name, *_rest) in enumerate(ORPHAN_CHECKS)}
     counted = []
     for table in dict.fromkeys(c[1] for c in ORPHAN_CHECKS):
         checks = [c for c in ORPHAN_CHECKS if c[1] == table]
         pairs = F.explode(F.array(*[
-            F.struct(F.lit(name).alias("check_name"), F.col(col).cast("long").alias("key"))
-            for name, _tab, col, _tt, _tc in checks]))
+            F.struct(F.lit(name).alias("check_name"), F.lit(f"{tt}.{tc}").alias("target"),
+                     F.col(col).cast("long").alias("key"))
+            for name, _tab, col, tt, tc in checks]))
         counted.append(t.table(table).select(pairs.alias("p")).select("p.*")
                        .where(F.col("key").isNotNull())
-                       .groupBy("check_name", "key").agg(F.count(F.lit(1)).alias("n")))
+                       .groupBy("check_name", "target", "key").agg(F.count(F.lit(1)).alias("n")))
     targets = _union([
-        t.table(tt).select(F.lit(name).alias("check_name"), F.col(tc).cast("long").alias("key"))
-        for name, _tab, _col, tt, tc in ORPHAN_CHECKS]).distinct().withColumn("_hit", F.lit(1))
-    joined = _union(counted).join(targets, ["check_name", "key"], "left")
+        t.table(tt).select(F.lit(f"{tt}.{tc}").alias("target"), F.col(tc).cast("long").alias("key"))
+        for tt, tc in dict.fromkeys((c[3], c[4]) for c in ORPHAN_CHECKS)]
+    ).distinct().withColumn("_hit", F.lit(1))
+    joined = _union(counted).join(targets, ["target", "key"], "left")
     agg = joined.groupBy("check_name").agg(
         F.sum("n").cast("long").alias("rows_checked"),
         F.sum(F.when(F.col("_hit").isNull(), F.col("n")).otherwise(0)).cast("long")
         .alias("orphan_rows"))
-    names = spark.createDataFrame([(n, i) for n, i in order.items()], "check_name string, _o int")
+    names = spark.createDataFrame([(c[0],) for c in ORPHAN_CHECKS], "check_name string")
     return (names.join(agg, "check_name", "left")
             .select("check_name", F.coalesce("rows_checked", F.lit(0)).cast("long")
                     .alias("rows_checked"),
