@@ -41,6 +41,7 @@ GROUP_FOLDER = 3
 GROUP_FUNDED = 8
 GROUP_FALLOUT = 13
 GROUP_WITHDRAWN = 110
+GROUP_DENIED = 120
 
 # The warehouse snapshot the standard reports are pinned to.  Production runs
 # pass ``as_of=datetime.now()``.

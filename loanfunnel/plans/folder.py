@@ -326,3 +326,23 @@ def latest_valid_status(loans: DataFrame, txns: DataFrame, bridge: DataFrame,
     best = latest_per_key(cand.where(F.col("loan_number").isNotNull()), "loan_number",
                           order, payload)
     return loans.join(best, "loan_number", "left")
+
+
+def latest_valid_status_change(spark: SparkSession, source, txns: DataFrame,
+                               cfg: FunnelConfig | None = None,
+                               event_type: int = STATUS_CHANGE_EVENT,
+                               statuses=STATUS_CHANGE_STATUSES) -> DataFrame:
+    """Each folder loan's latest valid status change, with its reason when one exists.
+
+    Folder loans are the distinct (loan number, loan version) pairs of the
+    folder cohort; ``txns`` is a status-transaction table as described in
+    ``latest_valid_status``.  Changes are reduced to one row per loan number
+    by a partial aggregation before they meet the loans, so a loan with many
+    changes never travels whole through one task.
+    """
+    cfg = resolve(cfg)
+    t = Sources.resolve(spark, source)
+    loans = folder_cohort(spark, t, cfg).select("loan_number", "loan_sk").distinct()
+    return latest_valid_status(loans, txns, t.reason_bridge, event_type, statuses).select(
+        "loan_number", "loan_sk", "txn_ts", "status_id", "reason_sk", "reason",
+        "subreason_sk", "subreason")
