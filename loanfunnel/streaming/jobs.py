@@ -10,7 +10,8 @@ folder:
   written per micro-batch as a change set of the updated keys only, and read
   back as the newest row per key, so a micro-batch costs its own rows, not a
   rewrite of the whole table, and a re-executed micro-batch replaces its own
-  change set;
+  change set; ``compact_keyed`` folds the change sets into a snapshot between
+  runs so reads of a long-lived table start from it;
 * the de-duplicated event stream is appended through Spark's file sink,
   whose log makes each micro-batch's files visible exactly once.
 
@@ -64,16 +65,84 @@ def keyed_changes(root: str):
     return apply
 
 
+def _snapshots(root: str) -> str:
+    return root.rstrip("/") + ".snapshots"
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    """The newest batch folded into a snapshot of the keyed table at ``root``, if any."""
+    log = read_if_exists(spark, os.path.join(_snapshots(root), "log"))
+    if log is None:
+        return None
+    return log.agg(F.max("upto")).first()[0]
+
+
+def _newest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
+    cols = [c for c in changes.columns if c not in (*keys, "_batch")]
+    newest = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*cols, F.col("_batch").cast("long").alias("_batch")),
+                 F.col("_batch")).alias("_row"))
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols], "_row._batch")
+
+
+def _change_rows(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame | None:
+    """The newest snapshot and the change sets after it (up to ``upto`` when given).
+
+    Change sets older than the snapshot are pruned by their ``_batch``
+    partition, so a read costs the snapshot plus the recent micro-batches.
+    """
+    changes = read_if_exists(spark, root)
+    snap = latest_snapshot(spark, root)
+    parts = []
+    if snap is not None:
+        parts.append(spark.read.parquet(os.path.join(_snapshots(root), f"upto={snap}")))
+        if changes is not None:
+            changes = changes.where(F.col("_batch") > snap)
+    if changes is not None:
+        if upto is not None:
+            changes = changes.where(F.col("_batch") <= upto)
+        parts.append(changes.withColumn("_batch", F.col("_batch").cast("long")))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def read_keyed(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
     """The current rows of a keyed table written by ``keyed_changes``: per key, the
-    row of its newest change set (a partial aggregation per key)."""
+    row of its newest change set (a partial aggregation per key), starting
+    from the newest snapshot written by ``compact_keyed`` when there is one."""
+    rows = _change_rows(spark, root)
+    if rows is None:
+        return None
+    return _newest_rows(rows, keys).drop("_batch")
+
+
+def compact_keyed(spark: SparkSession, root: str, keys: list[str]) -> int | None:
+    """Fold the keyed table at ``root`` into a snapshot of its current rows.
+
+    The snapshot holds the newest row per key up to the newest change set and
+    is recorded in a snapshot log only after it is fully written, so a
+    stopped compaction leaves reads on the previous snapshot.  Later reads
+    start from it and skip the change sets it covers; those stay on storage
+    for the table's retention policy to remove.  Run it between stream runs
+    (a scheduled ``availableNow`` job), not while a micro-batch may be
+    re-executed.  Returns the newest folded batch, or None when there is
+    nothing to fold.
+    """
     changes = read_if_exists(spark, root)
     if changes is None:
         return None
-    cols = [c for c in changes.columns if c not in (*keys, "_batch")]
-    newest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), F.col("_batch")).alias("_row"))
-    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
+    upto = changes.agg(F.max("_batch")).first()[0]
+    if upto is None or upto == latest_snapshot(spark, root):
+        return upto
+    current = _newest_rows(_change_rows(spark, root, upto), keys)
+    current.write.mode("overwrite").parquet(os.path.join(_snapshots(root), f"upto={upto}"))
+    (spark.createDataFrame([(int(upto),)], "upto long")
+     .write.mode("append").parquet(os.path.join(_snapshots(root), "log")))
+    return upto
 
 
 def run(query_writer, checkpoint: str) -> StreamingQuery:
