@@ -61,3 +61,22 @@ def test_read_after_compaction_skips_covered_change_sets(spark, tmp_path):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(_batch" in plan and "(_batch#" in plan
     assert sorted(tuple(r) for r in df.collect()) == [(202401, 4), (202402, 7)]
+
+
+def test_stopped_compaction_leaves_reads_on_the_previous_snapshot(spark, tmp_path):
+    from loanfunnel.streaming.jobs import compact_keyed
+
+    root = str(tmp_path / "counts")
+    write = keyed_changes(root)
+    schema = "month_key int, allocations bigint"
+    # Made-up running counts.
+    write(spark.createDataFrame([(202401, 1)], schema), 0)
+    compact_keyed(spark, root, ["month_key"])
+    write(spark.createDataFrame([(202401, 2)], schema), 1)
+    # A compaction stopped after writing its snapshot but before logging it:
+    # a made-up snapshot with wrong rows that no read may use.
+    (spark.createDataFrame([(202401, 99, 1)], "month_key int, allocations bigint, _batch long")
+     .write.parquet(root + ".snapshots/upto=1"))
+    assert [tuple(r) for r in read_keyed(spark, root, ["month_key"]).collect()] == [(202401, 2)]
+    assert compact_keyed(spark, root, ["month_key"]) == 1
+    assert [tuple(r) for r in read_keyed(spark, root, ["month_key"]).collect()] == [(202401, 2)]
