@@ -80,3 +80,12 @@ def test_stopped_compaction_leaves_reads_on_the_previous_snapshot(spark, tmp_pat
     assert [tuple(r) for r in read_keyed(spark, root, ["month_key"]).collect()] == [(202401, 2)]
     assert compact_keyed(spark, root, ["month_key"]) == 1
     assert [tuple(r) for r in read_keyed(spark, root, ["month_key"]).collect()] == [(202401, 2)]
+
+
+def test_compacting_a_missing_table_does_nothing(spark, tmp_path):
+    from loanfunnel.streaming.jobs import compact_keyed, latest_snapshot
+
+    root = str(tmp_path / "never_written")
+    assert compact_keyed(spark, root, ["k"]) is None
+    assert latest_snapshot(spark, root) is None
+    assert read_keyed(spark, root, ["k"]) is None
