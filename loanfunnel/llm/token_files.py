@@ -14,6 +14,7 @@ any sequence without parsing or copying.  Null and empty texts consist of the en
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -44,8 +45,33 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 2**16 else np.uint32
+        self.pieces = self._letter_pieces()
+        self.letters_only = re.compile(f"[{''.join(self.pieces)}]+").fullmatch if self.pieces else lambda word: None
         self._forget()
 
+    def _letter_pieces(self) -> dict[str, str]:
+        """What the tokenizer's model gets for each Western letter.
+
+        Empty if the tokenizer doesn't keep a run of letters together.
+        """
+        def prepare(text: str) -> list[str]:
+            return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(
+                self.tokenizer.normalizer.normalize_str(text))]
+
+        if not self.tokenizer.normalizer or not self.tokenizer.pre_tokenizer:
+            return {}
+        letters = [c for c in map(chr, range(256)) if c.isalpha()]
+        pieces = {c: "".join(prepare(c)) for c in letters}
+        return pieces if prepare("".join(letters)) == ["".join(pieces.values())] else {}
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word.  Words of letters need no more than the model, which is faster."""
+        table, tokenize = str.maketrans(self.pieces), self.tokenizer.model.tokenize
+        found = [[t.id for t in tokenize(w.translate(table))] if self.letters_only(w) else None for w in words]
+        others = iter(self.tokenizer.encode_batch_fast(
+            [w for w, ids in zip(words, found) if ids is None], add_special_tokens=False))
+        return [next(others).ids if ids is None else ids for ids in found]
+
     def _forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.ids = np.zeros(0, self.dtype)
@@ -56,8 +82,7 @@ class WordEncoder:
         cores = [w.rstrip(b".,") if w[-1:] in (b".", b",") else w for w in words]
         cores = [c if c and (c.isalnum() or c.decode()[-1].isalnum()) else w for c, w in zip(cores, words)]
         new = list({x for c, w in zip(cores, words) for x in (c, w[len(c):]) if x and x not in self.known})
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)]
-        ids_of = dict(zip(new, found))
+        ids_of = dict(zip(new, self._encode_words([x.decode() for x in new])))
 
         def ids(part: bytes) -> list[int]:
             if part in ids_of:
