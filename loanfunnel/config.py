@@ -43,6 +43,9 @@ GROUP_FALLOUT = 13
 GROUP_WITHDRAWN = 110
 GROUP_DENIED = 120
 
+# The loan version of events whose loan the source doesn't know.
+UNKNOWN_LOAN = -1
+
 # The warehouse snapshot the standard reports are pinned to.  Production runs
 # pass ``as_of=datetime.now()``.
 SNAPSHOT_AS_OF = dt.datetime(2026, 12, 28, 8, 0, 0)

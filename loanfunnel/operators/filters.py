@@ -9,9 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanfunnel.config import UNKNOWN_LOAN
 from loanfunnel.functions.columns import in_codes, norm_code
 
 
+def known_loans(fact: DataFrame) -> DataFrame:
+    """Events of known loans.
+
+    The unknown loan holds about a tenth of all events and matches no numbered loan;
+    dropped here, it never reaches a shuffle by loan.
+    """
+    return fact.where(F.col("loan_sk") != UNKNOWN_LOAN)
+
+
 def first_occurrence(df: DataFrame, rank_col: str = "group_rank") -> DataFrame:
     """Keep the stored first occurrence (rank 1); a null rank is dropped, ranks are never recomputed."""
     return df.where(F.col(rank_col) == 1)

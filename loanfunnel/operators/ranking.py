@@ -20,14 +20,21 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-_EPOCH = "1970-01-01 00:00:00"
+_EPOCH = "1970-01-01"
 # Order codes of null times lie below every timed code (times of year 1 and later).
 _NULL_CODE = -(1 << 62)
 
 
 def micros_since_epoch(col) -> Column:
-    """Microseconds from 1970-01-01 to a zone-less timestamp; no zone or DST enters."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _c(col))
+    """Microseconds from 1970-01-01 to a zone-less timestamp.
+
+    Built from the parts of the timestamp, since a timestamp difference would apply the
+    session zone and its clock changes.
+    """
+    ts = _c(col)
+    days = F.date_diff(F.to_date(ts), F.lit(_EPOCH).cast("date")).cast("long")
+    seconds = F.extract(F.lit("SECOND"), ts) * 1_000_000
+    return ((days * 24 + F.hour(ts)) * 60 + F.minute(ts)) * 60_000_000 + seconds.cast("long")
 
 
 def earliest_tagged(df: DataFrame, key, ts: str, tag: str, tags, name: str = "_first"
@@ -43,8 +50,10 @@ def earliest_tagged(df: DataFrame, key, ts: str, tag: str, tags, name: str = "_f
     keys = [key] if isinstance(key, str) else list(key)
     tags = sorted(tags)
     bits = max(1, (len(tags) - 1).bit_length())
-    if bits > 4:
-        raise ValueError("at most 16 tags can be packed next to a timestamp")
+    if bits > 4:  # too many to pack beside a time
+        listed = df.where(F.col(tag).isin(tags))
+        best = listed.groupBy(*keys).agg(F.min(F.struct(ts, tag)).alias("_best"))
+        return best.select(*keys, F.col("_best")[ts].alias(ts), F.col("_best")[tag].alias(tag))
     scale = 1 << bits
     rank = (F.array_position(F.array(*[F.lit(x) for x in tags]), F.col(tag)) - 1)
     code = F.when(F.col(ts).isNull(), F.lit(_NULL_CODE) + rank).otherwise(

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from loanfunnel.config import FunnelConfig
 from loanfunnel.functions.columns import date_key, key_to_date, month_key, norm_code
 from loanfunnel.operators.joins import current_loans
+from loanfunnel.operators.ranking import micros_since_epoch
 from loanfunnel.sources.schemas import SCHEMAS, TABLES
 from loanfunnel.sources.tables import Sources
 
@@ -254,7 +255,7 @@ def late_arrival_profile(spark: SparkSession, source,
     rs = t.reason_fact.where(F.col("event_date_key") != UNKNOWN_LOAN).select(
         F.lit("reason_fact").alias("table_name"), (day + secs).alias("_ev"), "load_ts")
     ev = ms.unionByName(rs)
-    lag = F.timestamp_diff("MICROSECOND", F.col("_ev"), F.col("load_ts"))
+    lag = micros_since_epoch("load_ts") - micros_since_epoch("_ev")
     g = ev.groupBy("table_name", month_key("_ev").alias("month_key")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(lag > LATE_AFTER_DAYS * _DAY_MICROS, 1)).alias("late_rows"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanfunnel.config import FunnelConfig, GROUP_ALLOCATION, GROUP_FOLDER, resolve
-from loanfunnel.operators.filters import first_occurrence, in_date_window
+from loanfunnel.operators.filters import first_occurrence, in_date_window, known_loans
 from loanfunnel.operators.joins import (
     banker_owners,
     current_loans,
@@ -39,7 +39,7 @@ def milestone_cohort(t: Sources, groups, start_key: int, end_key: int,
     team-member versions).  The owner join is a filter: an unknown owner
     drops the event, an owner with two current versions doubles it.
     """
-    fact = in_date_window(first_occurrence(t.milestone_fact), "event_date_key",
+    fact = in_date_window(first_occurrence(known_loans(t.milestone_fact)), "event_date_key",
                           start_key, end_key)
     ev = (fact.join(milestones_in(t, groups), "milestone_sk")
           .join(current_loans(t), "loan_sk"))
@@ -96,7 +96,7 @@ def current_loan_events(spark: SparkSession, source, cfg: FunnelConfig | None =
     the current version of the same loan.
     """
     t = Sources.resolve(spark, source)
-    return (t.milestone_fact.join(current_loans(t), "loan_sk")
+    return (known_loans(t.milestone_fact).join(current_loans(t), "loan_sk")
             .select("loan_number", "loan_sk", "milestone_sk", "event_ts", "event_date_key"))
 
 

@@ -309,8 +309,8 @@ def latest_valid_status(loans: DataFrame, txns: DataFrame, bridge: DataFrame,
     it has the event type and one of the statuses and is neither deleted nor
     rolled back (a null flag counts as not set).  Reasons come from the
     bridge by a left join, so a change without a reason can still be the
-    latest; among the reason pairs of one change the smallest keys win, a
-    missing pair first.  Every row of ``loans`` (which needs ``loan_number``)
+    latest; among the reason pairs of one change the smallest keys win, and of
+    changes at the same time one with a reason.  Every row of ``loans`` (which needs ``loan_number``)
     is kept; loans without a valid change get nulls.
     """
     valid = txns.where(
@@ -320,8 +320,8 @@ def latest_valid_status(loans: DataFrame, txns: DataFrame, bridge: DataFrame,
     cand = valid.join(bridge.select("bridge_sk", "reason_sk", "reason", "subreason_sk",
                                     "subreason"), "bridge_sk", "left")
     order = [F.col("txn_ts").isNotNull(), F.col("txn_ts"),
-             F.col("reason_sk").isNull(), -F.col("reason_sk"),
-             F.col("subreason_sk").isNull(), -F.col("subreason_sk")]
+             F.col("reason_sk").isNotNull(), -F.col("reason_sk"),
+             F.col("subreason_sk").isNotNull(), -F.col("subreason_sk")]
     payload = ["txn_ts", "status_id", "reason_sk", "reason", "subreason_sk", "subreason"]
     best = latest_per_key(cand.where(F.col("loan_number").isNotNull()), "loan_number",
                           order, payload)

@@ -18,15 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanfunnel.config import GROUP_FUNDED, FunnelConfig
+from loanfunnel.config import GROUP_FUNDED, UNKNOWN_LOAN, FunnelConfig
 from loanfunnel.operators.filters import first_occurrence
 from loanfunnel.operators.joins import current_loans
 from loanfunnel.sources.tables import Sources
 
-UNKNOWN_LOAN = -1
 # The chain has one state per milestone group; the milestone dimension is a
 # fixed table of a few dozen rows, so the equations are solved on the driver.
-MAX_CHAIN_STATES = 1000
 
 
 def loan_journey(spark: SparkSession, source, cfg: FunnelConfig | None = None) -> DataFrame:
@@ -123,8 +121,6 @@ def milestone_absorption_probability(spark: SparkSession, source,
     t = Sources.resolve(spark, source)
     counts = absorbing_transitions(t, target).collect()
     states = sorted({r["from_group"] for r in counts})
-    if len(states) > MAX_CHAIN_STATES:
-        raise ValueError(f"{len(states)} milestone groups exceed {MAX_CHAIN_STATES}")
     schema = T.StructType([T.StructField("group_id", T.IntegerType()),
                            T.StructField("p_funded", T.DoubleType())])
     if not states:

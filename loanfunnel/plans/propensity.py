@@ -34,6 +34,7 @@ from loanfunnel.config import (
     FunnelConfig,
     resolve,
 )
+from loanfunnel.operators.ranking import micros_since_epoch
 from loanfunnel.plans.allocation import allocation_detail, with_foldered
 from loanfunnel.plans.folder import folder_detail
 from loanfunnel.sources.tables import Sources
@@ -147,7 +148,8 @@ def loss_reason_classifier(spark: SparkSession, source, cfg: FunnelConfig | None
     cfg = resolve(cfg)
     t = Sources.resolve(spark, source)
     d = folder_detail(spark, t, cfg).where(F.col("kill_ts").isNotNull())
-    kill_days = F.timestamp_diff("SECOND", F.col("event_ts"), F.col("kill_ts")) / F.lit(86400.0)
+    kill_days = F.floor(
+        (micros_since_epoch("kill_ts") - micros_since_epoch("event_ts")) / 1_000_000) / F.lit(86400.0)
     d = d.select(
         "*",
         F.when(F.col("segment") == cfg.referral_label, 1).otherwise(0).alias("is_referral"),

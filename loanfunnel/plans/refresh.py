@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from loanfunnel.config import FunnelConfig, resolve
 from loanfunnel.functions.columns import ratio, ts_literal
+from loanfunnel.operators.filters import known_loans
 from loanfunnel.operators.joins import current_loans
 from loanfunnel.operators.metrics import count_rows, sum_flag
 from loanfunnel.plans import allocation, folder
@@ -78,7 +79,7 @@ def _max_load(df: DataFrame, upto: dt.datetime | None = None) -> dt.datetime:
 
 def _restricted(t: Sources, loans: DataFrame, facts: tuple[str, ...]) -> Sources:
     """The bundle with the given facts cut to the rows of ``loans`` (a semi-join)."""
-    return t.replace(**{f: t.table(f).join(loans, "loan_sk", "left_semi") for f in facts})
+    return t.replace(**{f: known_loans(t.table(f)).join(loans, "loan_sk", "left_semi") for f in facts})
 
 
 # ---------------------------------------------------------------------------

@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanfunnel.config import FunnelConfig, resolve
-from loanfunnel.operators.filters import first_occurrence, in_date_window
+from loanfunnel.operators.filters import first_occurrence, in_date_window, known_loans
 from loanfunnel.operators.joins import banker_owners, current_loans, milestones_in, month_of_day
+from loanfunnel.operators.ranking import micros_since_epoch
 from loanfunnel.plans.folder import latest_reason_order, REASON_COLUMNS
 from loanfunnel.sources.schemas import SCHEMAS
 from loanfunnel.sources.sinks import read_if_exists
@@ -167,7 +168,7 @@ def allocation_counts(events: DataFrame, t: Sources, cfg: FunnelConfig | None =
     one state row per month.
     """
     cfg = resolve(cfg)
-    ev = in_date_window(first_occurrence(events), "event_date_key", cfg.start_key,
+    ev = in_date_window(first_occurrence(known_loans(events)), "event_date_key", cfg.start_key,
                         cfg.allocation_end_key)
     cohort = (ev.join(milestones_in(t, cfg.allocation_groups), "milestone_sk")
               .join(current_loans(t), "loan_sk")
@@ -209,29 +210,42 @@ def start_latest_reasons(events: DataFrame, t: Sources, sink: str, checkpoint: s
                .foreachBatch(keyed_changes(sink)), checkpoint)
 
 
-def dedup_events(events: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Milestone rows with exact repeats dropped, one copy of each kept.
+def distinct_changes(root: str):
+    """A ``foreachBatch`` writer that adds the rows of a batch which ``root`` lacks.
 
-    Copies share ``load_ts``, which is part of the row, so a watermark on it
-    lets the state of old rows be dropped once no copy can still arrive.  The
-    watermark needs a zoned timestamp, so it runs on a zoned copy of
-    ``load_ts`` that is part of the key and dropped from the output.
+    Copies of a row share ``load_ts``, so only rows of the batch's load days are read
+    back, in whatever order files arrive.  Each batch is a change set of its own that a
+    repeated batch replaces.
     """
-    cols = events.columns
-    keyed = events.withColumn("_load_wm", F.col("load_ts").cast("timestamp"))
-    return (keyed.withWatermark("_load_wm", delay).dropDuplicates([*cols, "_load_wm"])
-            .select(*cols))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("_day", F.to_date("load_ts"))
+        days = [r[0] for r in rows.select("_day").distinct().collect()]
+        stored = read_if_exists(batch.sparkSession, root)
+        if stored is None:
+            fresh = rows.distinct()
+        else:
+            earlier = stored.where((F.col("_batch") != batch_id) & F.col("_day").isin(days))
+            fresh = rows.subtract(earlier.select(*rows.columns))
+        (fresh.withColumn("_batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_batch", "_day").parquet(root))
+
+    return apply
+
+
+def start_dedup_events(events: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Store each distinct milestone row once; read it with ``read_distinct``."""
+    return run(events.writeStream.foreachBatch(distinct_changes(sink)), checkpoint)
 
 
-def start_dedup_events(events: DataFrame, sink: str, checkpoint: str,
-                       delay: str = "7 days") -> StreamingQuery:
-    return run(dedup_events(events, delay).writeStream.outputMode("append")
-               .format("parquet").option("path", sink), checkpoint)
+def read_distinct(spark: SparkSession, sink: str) -> DataFrame:
+    """The rows stored by ``start_dedup_events``."""
+    return spark.read.parquet(sink).drop("_batch", "_day")
 
 
 def event_lateness(events: DataFrame) -> DataFrame:
     """On-time and late milestone rows per event day (late: loaded over seven days after)."""
-    lag = F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("load_ts"))
+    lag = micros_since_epoch("load_ts") - micros_since_epoch("event_ts")
     late = lag > LATE_AFTER_DAYS * _DAY_MICROS
     return (events.where(F.col("event_ts").isNotNull())
             .groupBy(F.to_date("event_ts").alias("event_day"))

@@ -55,7 +55,7 @@ def _brute_force(loans, txns, bridge, statuses=(84, 87)):
             continue
         for reason in pairs.get(bsk, [(None, None, None, None)]):
             key = (ts is not None, ts or dt.datetime.min,
-                   reason[0] is None, -(reason[0] or 0), reason[2] is None, -(reason[2] or 0),
+                   reason[0] is not None, -(reason[0] or 0), reason[2] is not None, -(reason[2] or 0),
                    status, reason[1] or "", reason[3] or "")
             if num not in best or key > best[num][0]:
                 best[num] = (key, (ts, status, reason[0], reason[1], reason[2], reason[3]))
