@@ -213,22 +213,22 @@ def start_latest_reasons(events: DataFrame, t: Sources, sink: str, checkpoint: s
 def distinct_changes(root: str):
     """A ``foreachBatch`` writer that adds the rows of a batch which ``root`` lacks.
 
-    Copies of a row share ``load_ts``, so only rows of the batch's load days are read
+    Copies of a row share ``load_ts``, so only rows of the batch's load months are read
     back, in whatever order files arrive.  Each batch is a change set of its own that a
     repeated batch replaces.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_day", F.to_date("load_ts"))
-        days = [r[0] for r in rows.select("_day").distinct().collect()]
+        rows = batch.withColumn("_month", F.year("load_ts") * 100 + F.month("load_ts"))
+        months = [r[0] for r in rows.select("_month").distinct().collect()]
         stored = read_if_exists(batch.sparkSession, root)
         if stored is None:
             fresh = rows.distinct()
         else:
-            earlier = stored.where((F.col("_batch") != batch_id) & F.col("_day").isin(days))
+            earlier = stored.where((F.col("_batch") != batch_id) & F.col("_month").isin(months))
             fresh = rows.subtract(earlier.select(*rows.columns))
         (fresh.withColumn("_batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_batch", "_day").parquet(root))
+         .partitionBy("_batch", "_month").parquet(root))
 
     return apply
 
@@ -240,7 +240,7 @@ def start_dedup_events(events: DataFrame, sink: str, checkpoint: str) -> Streami
 
 def read_distinct(spark: SparkSession, sink: str) -> DataFrame:
     """The rows stored by ``start_dedup_events``."""
-    return spark.read.parquet(sink).drop("_batch", "_day")
+    return spark.read.parquet(sink).drop("_batch", "_month")
 
 
 def event_lateness(events: DataFrame) -> DataFrame:
