@@ -36,6 +36,20 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_hash(text: Column) -> Column:
+    """A hash of a text, the same for null and empty ones."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def same_text(docs: DataFrame, found: DataFrame) -> Column:
+    """Join condition: ``found``, with _doc_id and _text_hash, is about this row of ``docs``.
+
+    Unlike doc_id alone it also meets rows without an id, and tells texts apart that
+    share one.
+    """
+    return docs["doc_id"].eqNullSafe(found["_doc_id"]) & (text_hash(docs["text"]) == found["_text_hash"])
+
+
 def word_count(text: Column) -> Column:
     """Number of words; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanfunnel.llm.common import read_table, running_total, stage, word_count
+from loanfunnel.llm.common import read_table, running_total, same_text, stage, text_hash, word_count
 
 ROWS_PER_BUCKET = 1000
 
@@ -61,7 +61,7 @@ def mix_sources(docs: DataFrame, budget_share: float = 1.5, weights: tuple[int,
     sized = stage(docs.select(
         "doc_id", F.col("source").isNull().alias("source_missing"),
         F.coalesce("source", F.lit("")).alias("source_name"), word_count(F.col("text")).alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("shuffled")), "sized")
+        text_hash(F.col("text")).alias("text_hash"), F.xxhash64(F.lit(seed), "doc_id").alias("shuffled")), "sized")
     n_buckets = sized.count() // ROWS_PER_BUCKET + 1
     targets = source_targets(sized, budget_share, weights, max_repeats)
 
@@ -72,13 +72,13 @@ def mix_sources(docs: DataFrame, budget_share: float = 1.5, weights: tuple[int,
     finish = F.transform(rounds, lambda r: (r * F.col("source_size") + F.col("queued")) / F.nullif("target", F.lit(0.0)))
     timed = stage(
         queued.join(targets, ["source_missing", "source_name"])
-        .select("doc_id", "size", "source_size", "target",
+        .select("doc_id", "text_hash", "size", "source_size", "target",
                 F.when(F.col("size") > 0, finish).otherwise(F.array().cast("array<double>")).alias("finish")),
         "finish-times")
 
     last = _last_finish(timed, budget_share, n_buckets)
     copies = F.size(F.filter("finish", lambda t: t <= F.lit(last)))
-    return timed.select("doc_id", "size", "source_size", "target", copies.alias("copies"),
+    return timed.select("doc_id", "text_hash", "size", "source_size", "target", copies.alias("copies"),
                         (copies * F.col("size")).cast("long").alias("taken"))
 
 
@@ -101,11 +101,14 @@ def _last_finish(timed: DataFrame, budget_share: float, n_buckets: int) -> float
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents that the mix takes, each as often as it takes them."""
-    copies = mix_sources(docs, **options).filter("copies > 0").select(
-        F.col("doc_id").alias("_taken_id"), F.sequence(F.lit(1), F.col("copies")).alias("_copies"))
-    return (docs.join(copies, F.col("doc_id") == F.col("_taken_id"))
-            .withColumn("_copy", F.explode("_copies")).select(*[docs[c] for c in docs.columns]))
+    """The documents that the mix takes, each as often as it takes them.
+
+    Rows that repeat an id and its text are all taken as often as the first of them.
+    """
+    taken = (mix_sources(docs, **options).filter("copies > 0")
+             .groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
+             .agg(F.sequence(F.lit(1), F.max("copies")).alias("_copies")))
+    return docs.join(taken, same_text(docs, taken)).withColumn("_copy", F.explode("_copies")).select(*docs.columns)
 
 
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ Of large sets only the first ``MOST_SEGMENTS`` segments are used.  A pair at the
 threshold is then missed with a chance of 1 in 10^8, a closer pair with less.
 
 Null texts and texts without words link with nothing.  Repeated rows are equal documents.
+A row without an id links only to rows whose set is equal.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanfunnel.llm.common import read_table, running_total, stage
+from loanfunnel.llm.common import read_table, running_total, stage, text_hash
 from loanfunnel.llm.components import connected_components
 from loanfunnel.llm.shingles import in_parts, mix, shingle_sets
 
@@ -201,9 +202,13 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """The documents without those that link to one with a smaller doc_id."""
-    first = link_documents(docs, **options).filter("doc_id = component_id").select(F.col("doc_id").alias("_first_id"))
-    return docs.join(first, F.col("doc_id") == F.col("_first_id"), "left_semi")
+    """The documents without those that link to one with a smaller doc_id.
+
+    Of rows that repeat an id and its text one stays.
+    """
+    first = link_documents(docs, **options).filter("doc_id <=> component_id").select(F.col("doc_id").alias("_first_id"))
+    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first_id")), "left_semi")
+            .withColumn("_text_hash", text_hash(F.col("text"))).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash"))
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ Two kinds of rule apply to whole texts:
   count as one document, so copied articles do not turn into boilerplate.
 
 Null and empty texts have no words and fail the base rules.  A null host is a host of
-its own.
+its own.  Repeated rows are judged one by one, all alike.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanfunnel.llm.common import SPACE, SPACE_CHARS, let, read_table, stage
+from loanfunnel.llm.common import SPACE, SPACE_CHARS, let, read_table, same_text, stage, text_hash
 
 SYMBOLS = "[#*$%&|<>]"
 
@@ -61,7 +61,7 @@ def text_measures(docs: DataFrame, host: str) -> DataFrame:
     with_word = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARS)) != "")
     split = docs.select(
         "doc_id", F.col(host).isNull().alias("host_missing"), F.coalesce(host, F.lit("")).alias("host"),
-        F.xxhash64(text).alias("text_hash"), split_words(text).alias("words"), with_word.alias("lines"),
+        text_hash(text).alias("text_hash"), split_words(text).alias("words"), with_word.alias("lines"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"))
 
     def measures(words: Column) -> Column:
@@ -99,28 +99,29 @@ def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50,
     ``common_chars`` counts the characters of lines above the limits.  A document is
     kept if it passes the base rules and more than ``min_left`` of its characters stay.
     """
-    measured = stage(text_measures(docs, host), "measures")
+    measured = stage(text_measures(docs, host).withColumn("row", F.monotonically_increasing_id()), "measures")
     frequent = stage(common_lines(measured, least_documents, least_share), "common-lines")
     line = F.explode("lines").alias("line")
-    removed = (measured.select("doc_id", "host_missing", "host", line)
-               .select("doc_id", "host_missing", "host", "line.*")
+    removed = (measured.select("row", "host_missing", "host", line)
+               .select("row", "host_missing", "host", "line.*")
                .join(frequent, ["host_missing", "host", "hash"])
-               .groupBy("doc_id").agg(F.sum("chars").alias("common_chars")))
+               .groupBy("row").agg(F.sum("chars").alias("common_chars")))
     all_chars = F.aggregate("lines", F.lit(0).cast("long"), lambda a, x: a + x["chars"])
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     common = F.coalesce("common_chars", F.lit(0).cast("long"))
-    return (measured.withColumn("all_chars", all_chars).drop("lines").join(removed, "doc_id", "left")
+    return (measured.withColumn("all_chars", all_chars).drop("lines").join(removed, "row", "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"),
                     (~failed & (F.col("all_chars") - common > min_left * F.col("all_chars"))).alias("kept"),
-                    common.alias("common_chars")))
+                    common.alias("common_chars"), "text_hash"))
 
 
 def good_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents that the rules keep, unchanged."""
-    kept = judge_documents(docs, **options).filter("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("_kept_id"), "left_semi")
+    kept = judge_documents(docs, **options).filter("kept").select(
+        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
+    return docs.join(kept, same_text(docs, kept), "left_semi")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

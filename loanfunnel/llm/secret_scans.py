@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanfunnel.llm.common import let, read_table, stage
+from loanfunnel.llm.common import let, read_table, same_text, stage, text_hash
 
 ASSIGN = (r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]"""
           r"""|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -69,11 +69,11 @@ def candidates(docs: DataFrame) -> DataFrame:
         has_word = has_word | F.contains(lower, F.lit(word))
     assigned = F.filter(find_spans(text, ASSIGN, 0, has_word, 1), lambda s: F.length(s["value"]) >= 8)
     return docs.select(
-        "doc_id",
+        "doc_id", text_hash(text).alias("text_hash"),
         F.concat(assigned, find_spans(text, ACCESS, 1, F.contains(text, F.lit("AKIA"))),
                  find_spans(text, HEX, 2, F.rlike(text, F.lit(HEX)))).alias("base"),
         find_spans(text, LONG_STRING, 3, F.rlike(text, F.lit(LONG_STRING))).alias("long"),
-    ).select("doc_id", F.array_sort("base").alias("base"), F.filter("long", lambda s: ~F.exists(
+    ).select("doc_id", "text_hash", F.array_sort("base").alias("base"), F.filter("long", lambda s: ~F.exists(
         "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))).alias("long"))
 
 
@@ -119,7 +119,7 @@ def scan_secrets(docs: DataFrame, least_score: float = 12.0) -> DataFrame:
     def score(s: Column) -> Column:
         return F.aggregate(pair_index(s["value"]), F.lit(0.0), lambda a, k: a + F.get(weights, k))
 
-    return found.select("doc_id", "base", F.array_sort(F.concat(
+    return found.select("doc_id", "text_hash", "base", F.array_sort(F.concat(
         "base", F.filter("long", lambda s: score(s) >= least_score))).alias("spans"))
 
 
@@ -135,8 +135,9 @@ def masked_documents(docs: DataFrame, mask: str = "[secret]", **options) -> Data
 
     Overlapping spans become one.
     """
-    spans = scan_secrets(docs, **options).filter(F.size("spans") > 0).select(
-        F.col("doc_id").alias("_scanned_id"), "spans")
+    found = scan_secrets(docs, **options).filter(F.size("spans") > 0).select(
+        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), F.col("spans").alias("_spans")
+    ).dropDuplicates(["_doc_id", "_text_hash"])
 
     def cut(text: Column, spans: Column) -> Column:
         start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
@@ -150,8 +151,8 @@ def masked_documents(docs: DataFrame, mask: str = "[secret]", **options) -> Data
             lambda a: F.concat(a["text"], F.substring(text, a["at"] + 1, F.length(text))))
         return done
 
-    joined = docs.join(spans, F.col("doc_id") == F.col("_scanned_id"), "left")
-    clean = F.when(F.col("spans").isNull(), docs["text"]).otherwise(cut(docs["text"], F.col("spans")))
+    joined = docs.join(found, same_text(docs, found), "left")
+    clean = F.when(found["_spans"].isNull(), docs["text"]).otherwise(cut(docs["text"], found["_spans"]))
     return joined.select(*[clean.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
