@@ -32,7 +32,7 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
     """Select the declared columns of ``df`` and cast each to its declared type.
 
     Extra columns are ignored.  A missing column raises ``SchemaMismatch``;
-    a value that cannot be cast fails the job when it runs (ANSI casts).
+    a value that cannot be cast fails the job when it runs, in ANSI mode or not.
     """
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
@@ -43,7 +43,11 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
     for f in schema.fields:
         c = F.col(f.name)
         if kinds[f.name] != f.dataType.simpleString():
-            c = c.cast(f.dataType)
+            # Without ANSI mode a plain cast would turn a bad value into null.
+            value = c.try_cast(f.dataType)
+            c = F.when(c.isNotNull() & value.isNull(), F.raise_error(F.concat(
+                F.lit(f"{name}.{f.name} can't be read as {f.dataType.simpleString()}: "), c.cast("string")))
+            ).otherwise(value)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 

@@ -19,15 +19,21 @@ def test_missing_declared_column_fails_before_running(spark, sf001):
         conform(broken, SCHEMAS["leads"], "leads")
 
 
-def test_value_that_cannot_be_cast_fails_the_job(spark, sf001):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_value_that_cannot_be_cast_fails_the_job(spark, sf001, ansi):
     # A made-up status row whose exclusion flag is text that is no number.
     bad = spark.createDataFrame(
         [("L1", None, None, None, "yes", dt.datetime(2024, 1, 1))],
         "loan_number string, closing_ts timestamp_ntz, withdrawn_ts timestamp_ntz, "
         "denied_ts timestamp_ntz, is_excluded string, updated_ts timestamp_ntz")
     t = Sources.parquet(spark, sf001).replace(loan_status=bad)
-    with pytest.raises(Exception):
-        audits.load_sources(spark, t).collect()
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="is_excluded"):
+            audits.load_sources(spark, t).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_extra_columns_are_ignored(spark, sf001):
