@@ -9,7 +9,7 @@ described by its ``FunnelConfig``.  Code lists are normalised once here
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 def normalise_code(code: str) -> str:
@@ -78,7 +78,6 @@ class FunnelConfig:
     # Stage cohort and detail rows and write report tables (the production
     # path).  Off, the reports stay one lazy plan.
     stage: bool = True
-    options: dict = field(default_factory=dict, compare=False, hash=False)
 
     def with_(self, **changes) -> "FunnelConfig":
         return replace(self, **changes)

@@ -29,7 +29,7 @@ from loanfunnel.operators.metrics import conversion_rate, count_rows, funnel_cou
 from loanfunnel.operators.ranking import earliest_tagged, top_n_per_group
 from loanfunnel.plans.cohorts import allocation_cohort
 from loanfunnel.plans.enrichment import ENRICHED_COLUMNS, eligible_cohort
-from loanfunnel.sources.sinks import replace_table, stage_clustered, stage_result, table_path
+from loanfunnel.sources.sinks import publish_table, stage_result
 from loanfunnel.sources.tables import Sources
 
 DETAIL_COLUMNS = ENRICHED_COLUMNS + ["entered", "credited", "closed", "days_to_close",
@@ -110,19 +110,17 @@ def report_from(detail: DataFrame, cfg: FunnelConfig) -> DataFrame:
 def allocation_report(spark: SparkSession, source, cfg: FunnelConfig | None = None) -> DataFrame:
     """Monthly allocation funnel by maturity, referral sub-segment and segment.
 
-    The production path stages the cohort (laid out by loan number) and the
-    detail rows, then writes the report to its output table, each replacing
-    the previous run, so a rerun after a stop yields the same table.
+    The production path stages the cohort and the detail rows, then replaces
+    the published report, so a rerun after a stop yields the same table.
+    Results of earlier runs stay readable.
     """
     cfg = resolve(cfg)
     t = Sources.resolve(spark, source)
     if not cfg.stage:
         return report_from(allocation_detail(spark, t, cfg), cfg)
-    cohort = stage_clustered(allocation_cohort(spark, t, cfg), "allocation_cohort",
-                             "loan_number", cfg)
+    cohort = stage_result(allocation_cohort(spark, t, cfg), "allocation_cohort", cfg)
     detail = stage_result(detail_from(cohort, t, cfg), "allocation_detail", cfg)
-    return replace_table(report_from(detail, cfg),
-                         table_path(spark, "allocation_report", cfg))
+    return publish_table(report_from(detail, cfg), "allocation_report", cfg)
 
 
 def allocation_report_totals(spark: SparkSession, source,

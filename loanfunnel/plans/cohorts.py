@@ -72,8 +72,8 @@ def stage_cohort_by_loan(spark: SparkSession, source,
                          cfg: FunnelConfig | None = None) -> DataFrame:
     """Write the allocation cohort as a staged table laid out by loan number and read it back.
 
-    Each file covers one ordered range of loan numbers; a rerun replaces the
-    stage, so it always holds exactly one copy of the cohort.
+    Each file covers one ordered range of loan numbers.  Every run stages into
+    a new folder, so a stage holds exactly one copy of the cohort.
     """
     cfg = resolve(cfg)
     return stage_clustered(allocation_cohort(spark, source, cfg), "allocation_cohort",

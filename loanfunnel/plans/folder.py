@@ -30,7 +30,7 @@ from loanfunnel.operators.metrics import count_rows, funnel_counts, mean_days
 from loanfunnel.operators.ranking import latest_per_key, top_n_per_group
 from loanfunnel.plans.cohorts import folder_cohort
 from loanfunnel.plans.enrichment import ENRICHED_COLUMNS, eligible_cohort
-from loanfunnel.sources.sinks import replace_table, stage_clustered, stage_result, table_path
+from loanfunnel.sources.sinks import publish_table, stage_result
 from loanfunnel.sources.tables import Sources
 
 DETAIL_COLUMNS = ENRICHED_COLUMNS + ["entered", "closed", "seconds_to_close", "days_to_close",
@@ -114,16 +114,16 @@ def report_from(detail: DataFrame) -> DataFrame:
 def folder_report(spark: SparkSession, source, cfg: FunnelConfig | None = None) -> DataFrame:
     """Monthly folder conversion and mean days to close, by segment and latest loss reason.
 
-    As the allocation report: the cohort and detail rows are staged and the
-    report is written to its output table, each replacing the previous run.
+    As the allocation report: the cohort and detail rows are staged, and the
+    published report is replaced.
     """
     cfg = resolve(cfg)
     t = Sources.resolve(spark, source)
     if not cfg.stage:
         return report_from(folder_detail(spark, t, cfg))
-    cohort = stage_clustered(folder_cohort(spark, t, cfg), "folder_cohort", "loan_number", cfg)
+    cohort = stage_result(folder_cohort(spark, t, cfg), "folder_cohort", cfg)
     detail = stage_result(detail_from(cohort, t, cfg), "folder_detail", cfg)
-    return replace_table(report_from(detail), table_path(spark, "folder_report", cfg))
+    return publish_table(report_from(detail), "folder_report", cfg)
 
 
 def kill_outcomes_by_segment(spark: SparkSession, source,

@@ -4,22 +4,20 @@
 computes both reports and writes each to its output table, replacing the
 previous run.
 
-The incremental stores keep a report current without recomputing all
-history.  A report row depends on the fact rows of its loan versions only
-(the other tables are read whole every run), so a run
-
-1. finds the loan versions with fact rows loaded after the recorded mark,
-2. recomputes the report contributions of just those loans, once with the
-   facts as of the old mark and once as of the new mark,
-3. adds the difference to the stored sums per report key and drops keys
-   whose count falls to zero,
-4. writes the result as the next version of the store and only then records
-   the version and its marks in the store's commit log.
-
-A run stopped before step 4 finishes leaves the log unchanged, so the rerun
-starts from the same mark and rewrites the same version: nothing is counted
-twice.  The stored sums (not averages or rates) are what make the merge
-exact; rates and means are derived when the report is read.
+The incremental stores keep a report current without reading all history of
+the facts again.  Of the facts a store keeps the few rows that can matter to
+its report: first occurrences of its milestone groups, and loss reasons.  A run
+
+1. reads the fact rows loaded since the recorded mark and keeps those that matter,
+2. records the new mark in the store's commit log,
+3. builds the report from the kept rows, with all other tables and the dates as
+   they are now, and stores it.
+
+So closings, changed leads or channels and a later ``as_of`` count at once, in old
+months too.  Rows at the mark itself are read again by the next run and then
+replace the ones kept before, since more rows may have arrived with that time.
+A run stopped before step 2 leaves the log unchanged, and the next run starts
+from the same mark and replaces what it wrote: nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -33,18 +31,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanfunnel.config import FunnelConfig, resolve
-from loanfunnel.functions.columns import ratio, ts_literal
-from loanfunnel.operators.filters import known_loans
-from loanfunnel.operators.joins import current_loans
-from loanfunnel.operators.metrics import count_rows, sum_flag
+from loanfunnel.functions.columns import ts_literal
+from loanfunnel.operators.filters import first_occurrence, known_loans
+from loanfunnel.operators.joins import milestones_in
 from loanfunnel.plans import allocation, folder
-from loanfunnel.plans.cohorts import allocation_cohort, folder_cohort
 from loanfunnel.sources.schemas import TABLES
 from loanfunnel.sources.sinks import (
-    commit_version,
+    commit_log,
     last_commit,
-    read_version,
+    log_version,
+    replace_table,
     table_path,
+    version_path,
 )
 from loanfunnel.sources.tables import Sources
 
@@ -55,97 +53,75 @@ RESTATEMENT_MARK = dt.datetime(2026, 12, 1)
 _TS_FORMAT = "%Y-%m-%d %H:%M:%S.%f"
 
 
-def _loaded_by(df: DataFrame, mark: dt.datetime) -> DataFrame:
-    return df.where(F.col("load_ts") <= ts_literal(mark))
-
-
-def _loaded_between(df: DataFrame, low: dt.datetime, high: dt.datetime) -> DataFrame:
-    return df.where((F.col("load_ts") > ts_literal(low)) & (F.col("load_ts") <= ts_literal(high)))
-
-
 _EMPTY_MARK = dt.datetime(1900, 1, 1)
 
 
-def _max_load(df: DataFrame, upto: dt.datetime | None = None) -> dt.datetime:
-    """The newest load time of a fact, among rows loaded by ``upto`` when given.
-
-    This is the mark a run records: the highest load time it processed.  A
-    fact with no such rows gives a mark before any load.
-    """
-    if upto is not None:
-        df = _loaded_by(df, upto)
-    return df.agg(F.max("load_ts")).first()[0] or _EMPTY_MARK
-
-
-def _restricted(t: Sources, loans: DataFrame, facts: tuple[str, ...]) -> Sources:
-    """The bundle with the given facts cut to the rows of ``loans`` (a semi-join)."""
-    return t.replace(**{f: known_loans(t.table(f)).join(loans, "loan_sk", "left_semi") for f in facts})
+def _loaded_by(df: DataFrame, mark: dt.datetime) -> DataFrame:
+    return df.where(F.col("load_ts") <= ts_literal(mark))
 
 
 # ---------------------------------------------------------------------------
-# Allocation report
-
+# Incremental stores
 
-ALLOCATION_SUMS = ["allocations", "closed", "credited"]
 
+def _kept_path(root: str, fact: str, version: int | None = None) -> str:
+    base = os.path.join(root, fact)
+    return base if version is None else version_path(base, version)
 
-def _allocation_sums(t: Sources, cfg: FunnelConfig) -> DataFrame:
-    d = allocation.detail_from(allocation_cohort(t.spark, t, cfg), t, cfg)
-    return d.groupBy(*allocation.REPORT_KEYS).agg(
-        count_rows("allocations"), sum_flag("closed"), sum_flag("credited"))
 
+def _kept_rows(spark: SparkSession, root: str, fact: str) -> DataFrame:
+    """The fact rows that a store keeps, from all its finished runs.
 
-def _allocation_out(sums: DataFrame, cfg: FunnelConfig) -> DataFrame:
-    return sums.select(*allocation.REPORT_KEYS, "allocations", "closed", "credited",
-                       ratio("closed", "allocations").alias("close_rate"),
-                       ts_literal(cfg.as_of).alias("refresh_ts"))
+    Of each run but the last only rows loaded before its mark count: the run after it
+    has read the others, and those without a load time, again.
+    """
+    runs = [(r["version"], r[f"{fact}_mark"]) for r in commit_log(spark, root).collect()]
+    last = max(v for v, _ in runs)
+    marks = spark.createDataFrame(runs, "v int, _mark string").withColumn("_mark", F.to_timestamp_ntz("_mark"))
+    rows = (spark.read.option("basePath", _kept_path(root, fact))
+            .parquet(*[_kept_path(root, fact, v) for v, _ in runs]))
+    return (rows.join(marks, "v").where((F.col("v") == last) | (F.col("load_ts") < F.col("_mark")))
+            .drop("v", "_mark"))
 
 
-def _fold(parts: list[tuple[DataFrame, int]], keys: list[str], sums: list[str],
-          count: str) -> DataFrame:
-    """Adds signed sum tables per key and drops keys whose count is zero.
+def _advance(t: Sources, root: str, upto: dt.datetime | None, kept: dict[str, DataFrame]) -> tuple[Sources, int]:
+    """Take newly loaded fact rows into the store at ``root``.
 
-    A union plus a grouping, so null keys meet null keys.
+    ``kept`` gives, for each fact, the rows that matter to the report.  Returns the
+    tables with the facts replaced by the kept rows, and the version of this run.
     """
-    signed = [df.select(*keys, *[(F.col(s) * sign).cast("long").alias(s) for s in sums])
-              for df, sign in parts]
-    total = reduce(DataFrame.unionByName, signed).groupBy(*keys).agg(
-        *[F.sum(s).cast("long").alias(s) for s in sums])
-    return total.where(F.col(count) != 0)
+    state = last_commit(t.spark, root)
+    version, marks = (state["version"] + 1 if state else 1), {}
+    for fact, rows in kept.items():
+        loaded = t.table(fact) if upto is None else _loaded_by(t.table(fact), upto)
+        mark = loaded.agg(F.max("load_ts")).first()[0] or _EMPTY_MARK
+        since = dt.datetime.strptime(state[f"{fact}_mark"], _TS_FORMAT) if state else _EMPTY_MARK
+        marks[fact] = max(mark, since)
+        new = F.col("load_ts").isNull() | F.col("load_ts").between(ts_literal(since), ts_literal(marks[fact]))
+        replace_table(rows.where(new), _kept_path(root, fact, version))
+    log_version(t.spark, root, version, **{f"{f}_mark": m.strftime(_TS_FORMAT) for f, m in marks.items()})
+    return t.replace(**{f: _kept_rows(t.spark, root, f) for f in kept}), version
+
+
+def _first_occurrences(t: Sources, groups: tuple[int, ...]) -> DataFrame:
+    return first_occurrence(known_loans(t.milestone_fact)).join(
+        milestones_in(t, groups), "milestone_sk", "left_semi")
 
 
 def refresh_allocation_store(spark: SparkSession, source, root: str,
                              upto: dt.datetime | None = None,
                              cfg: FunnelConfig | None = None) -> DataFrame:
     """Bring the incremental allocation store at ``root`` up to load mark ``upto``
-    (default: everything loaded) and return the report it holds."""
+    (default: everything loaded) and return the report it holds.
+
+    A store serves one choice of milestone groups; start a new one to change them.
+    """
     cfg = resolve(cfg)
     t = Sources.resolve(spark, source)
-    fact = t.milestone_fact
-    state = last_commit(spark, root)
-    mark = _max_load(fact, upto)
-    if state is not None:
-        prev = dt.datetime.strptime(state["milestone_mark"], _TS_FORMAT)
-        stored = read_version(spark, root, state["version"])
-        if mark <= prev:
-            return _allocation_out(stored, cfg)
-    if state is None:
-        new = _allocation_sums(t.replace(milestone_fact=_loaded_by(fact, mark)), cfg)
-        sums = _fold([(new, 1)], allocation.REPORT_KEYS, ALLOCATION_SUMS, "allocations")
-        version = 1
-    else:
-        loans = (_loaded_between(fact, prev, mark).select("loan_sk").distinct()
-                 .join(current_loans(t).select("loan_sk"), "loan_sk", "left_semi"))
-        part = _restricted(t, loans, ("milestone_fact",))
-        after = _allocation_sums(part.replace(
-            milestone_fact=_loaded_by(part.milestone_fact, mark)), cfg)
-        before = _allocation_sums(part.replace(
-            milestone_fact=_loaded_by(part.milestone_fact, prev)), cfg)
-        sums = _fold([(stored, 1), (after, 1), (before, -1)], allocation.REPORT_KEYS,
-                     ALLOCATION_SUMS, "allocations")
-        version = state["version"] + 1
-    out = commit_version(sums, root, version, milestone_mark=mark.strftime(_TS_FORMAT))
-    return _allocation_out(out, cfg)
+    rows = _first_occurrences(t, cfg.allocation_groups + cfg.credit_groups)
+    kept, version = _advance(t, root, upto, {"milestone_fact": rows})
+    report = allocation.report_from(allocation.allocation_detail(spark, kept, cfg), cfg)
+    return replace_table(report, version_path(os.path.join(root, "report"), version))
 
 
 def allocation_report_incremental(spark: SparkSession, source,
@@ -164,73 +140,6 @@ def allocation_report_incremental(spark: SparkSession, source,
     return refresh_allocation_store(spark, t, root, None, cfg)
 
 
-def allocation_report_restatement(spark: SparkSession, source,
-                                  cfg: FunnelConfig | None = None,
-                                  mark: dt.datetime = RESTATEMENT_MARK) -> DataFrame:
-    """How rows loaded after ``mark`` restated the allocation report, per report key.
-
-    Both sides are computed only for the loans with late rows; every other
-    loan contributes the same to both and cancels out of the comparison, so
-    those contributions are taken from one full report.
-    """
-    cfg = resolve(cfg)
-    t = Sources.resolve(spark, source)
-    full = _allocation_sums(t, cfg)
-    loans = (t.milestone_fact.where(F.col("load_ts") > ts_literal(mark)).select("loan_sk")
-             .distinct().join(current_loans(t).select("loan_sk"), "loan_sk", "left_semi"))
-    part = _restricted(t, loans, ("milestone_fact",))
-    late_after = _allocation_sums(part, cfg)
-    late_before = _allocation_sums(part.replace(
-        milestone_fact=_loaded_by(part.milestone_fact, mark)), cfg)
-    keys = allocation.REPORT_KEYS
-
-    def side(df: DataFrame, sign: int, tag: str) -> DataFrame:
-        return df.select(*keys, *[(F.col(s) * sign).cast("long").alias(f"{s}_{tag}")
-                                  for s in ALLOCATION_SUMS])
-
-    zero = [F.lit(0).cast("long")] * 3
-
-    def pad(df: DataFrame, tag: str) -> DataFrame:
-        other = "before" if tag == "after" else "after"
-        return df.select("*", *[z.alias(f"{s}_{other}") for z, s in zip(zero, ALLOCATION_SUMS)])
-
-    before = reduce(DataFrame.unionByName, [
-        pad(side(full, 1, "before"), "before"), pad(side(late_after, -1, "before"), "before"),
-        pad(side(late_before, 1, "before"), "before")])
-    after = pad(side(full, 1, "after"), "after")
-    g = before.unionByName(after).groupBy(*keys).agg(
-        *[F.sum(f"{s}_{tag}").cast("long").alias(f"{s}_{tag}")
-          for s in ALLOCATION_SUMS for tag in ("before", "after")])
-    g = g.where((F.col("allocations_before") != 0) | (F.col("allocations_after") != 0))
-    changed = reduce(lambda a, b: a | b, [F.col(f"{s}_before") != F.col(f"{s}_after")
-                                          for s in ALLOCATION_SUMS])
-    return g.select(*keys, "allocations_before", "allocations_after", "closed_before",
-                    "closed_after", "credited_before", "credited_after",
-                    F.when(changed, 1).otherwise(0).alias("changed"))
-
-
-# ---------------------------------------------------------------------------
-# Folder report
-
-
-FOLDER_SUMS = ["folders", "converted", "close_seconds", "closed_timed"]
-
-
-def _folder_sums(t: Sources, cfg: FunnelConfig) -> DataFrame:
-    d = folder.detail_from(folder_cohort(t.spark, t, cfg), t, cfg)
-    return d.groupBy(*folder.REPORT_KEYS).agg(
-        count_rows("folders"), sum_flag("closed", "converted"),
-        F.coalesce(F.sum("seconds_to_close"), F.lit(0)).cast("long").alias("close_seconds"),
-        F.count("seconds_to_close").alias("closed_timed"))
-
-
-def _folder_out(sums: DataFrame) -> DataFrame:
-    avg = F.when(F.col("closed_timed") > 0,
-                 F.col("close_seconds").cast("double") / (F.col("closed_timed") * F.lit(86400.0)))
-    return sums.select(*folder.REPORT_KEYS, "folders", "converted",
-                       avg.alias("avg_days_to_close"))
-
-
 def refresh_folder_store(spark: SparkSession, source, root: str,
                          upto: dt.datetime | None = None,
                          cfg: FunnelConfig | None = None) -> DataFrame:
@@ -238,36 +147,11 @@ def refresh_folder_store(spark: SparkSession, source, root: str,
     both facts (default: everything loaded) and return the report it holds."""
     cfg = resolve(cfg)
     t = Sources.resolve(spark, source)
-    facts = ("milestone_fact", "reason_fact")
-    state = last_commit(spark, root)
-    marks = {f: _max_load(t.table(f), upto) for f in facts}
-    if state is not None:
-        prev = {f: dt.datetime.strptime(state[f"{f}_mark"], _TS_FORMAT) for f in facts}
-        stored = read_version(spark, root, state["version"])
-        if all(marks[f] <= prev[f] for f in facts):
-            return _folder_out(stored)
-        marks = {f: max(marks[f], prev[f]) for f in facts}
-
-    def as_of(bundle: Sources, cut: dict) -> Sources:
-        return bundle.replace(**{f: _loaded_by(bundle.table(f), cut[f]) for f in facts})
-
-    if state is None:
-        sums = _fold([(_folder_sums(as_of(t, marks), cfg), 1)], folder.REPORT_KEYS,
-                     FOLDER_SUMS, "folders")
-        version = 1
-    else:
-        new_rows = [_loaded_between(t.table(f), prev[f], marks[f]).select("loan_sk")
-                    for f in facts]
-        loans = (reduce(DataFrame.unionByName, new_rows).distinct()
-                 .join(current_loans(t).select("loan_sk"), "loan_sk", "left_semi"))
-        part = _restricted(t, loans, facts)
-        sums = _fold([(stored, 1), (_folder_sums(as_of(part, marks), cfg), 1),
-                      (_folder_sums(as_of(part, prev), cfg), -1)],
-                     folder.REPORT_KEYS, FOLDER_SUMS, "folders")
-        version = state["version"] + 1
-    out = commit_version(sums, root, version,
-                         **{f"{f}_mark": marks[f].strftime(_TS_FORMAT) for f in facts})
-    return _folder_out(out)
+    reasons = known_loans(t.reason_fact).join(milestones_in(t, cfg.loss_groups), "milestone_sk", "left_semi")
+    kept, version = _advance(t, root, upto, {
+        "milestone_fact": _first_occurrences(t, cfg.folder_groups), "reason_fact": reasons})
+    report = folder.report_from(folder.folder_detail(spark, kept, cfg))
+    return replace_table(report, version_path(os.path.join(root, "report"), version))
 
 
 def folder_report_incremental(spark: SparkSession, source, cfg: FunnelConfig | None = None,
@@ -281,6 +165,31 @@ def folder_report_incremental(spark: SparkSession, source, cfg: FunnelConfig | N
     return refresh_folder_store(spark, t, root, None, cfg)
 
 
+# ---------------------------------------------------------------------------
+# Restatement
+
+
+def allocation_report_restatement(spark: SparkSession, source,
+                                  cfg: FunnelConfig | None = None,
+                                  mark: dt.datetime = RESTATEMENT_MARK) -> DataFrame:
+    """How rows loaded after ``mark`` restated the allocation report, per report key.
+
+    The report with the facts loaded by then is set beside the report of today.
+    """
+    cfg = resolve(cfg)
+    t = Sources.resolve(spark, source)
+    keys, sums = allocation.REPORT_KEYS, ["allocations", "closed", "credited"]
+    sides = {"before": t.replace(milestone_fact=_loaded_by(t.milestone_fact, mark)), "after": t}
+    both = reduce(DataFrame.unionByName, [
+        allocation.report_from(allocation.allocation_detail(spark, tables, cfg), cfg)
+        .select(*keys, *sums, F.lit(side).alias("_side")) for side, tables in sides.items()])
+    changes = both.groupBy(*keys).agg(*[
+        F.coalesce(F.sum(F.when(F.col("_side") == side, F.col(s))), F.lit(0)).alias(f"{s}_{side}")
+        for s in sums for side in sides])
+    changed = reduce(lambda a, b: a | b, [F.col(f"{s}_before") != F.col(f"{s}_after") for s in sums])
+    return changes.withColumn("changed", F.when(changed, 1).otherwise(0))
+
+
 # ---------------------------------------------------------------------------
 # Full refresh
 

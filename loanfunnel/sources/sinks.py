@@ -6,17 +6,19 @@ cluster).  Only when neither is set does the library create a scratch folder
 of its own and register it as the checkpoint folder, which is what local
 runs and tests rely on.
 
-Writes use Spark's overwrite mode, so a rerun after a stop replaces a
-partial folder instead of appending to it; Spark's file commit protocol
-makes readers see only committed files.  Stores that are read and rewritten
-in one run (incremental reports) use numbered versions instead, so a job
-never overwrites the folder it reads.
+Intermediates go to a new folder each time, so a later or parallel run never
+touches what an earlier result still reads.  Published tables are written in
+Spark's overwrite mode: a rerun after a stop replaces a partial folder
+instead of appending to it.  Stores kept across runs use numbered versions
+and a log of the finished ones.  Folders of past runs are left to the
+storage's retention rules.
 """
 
 from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -60,8 +62,18 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def stage_result(df: DataFrame, name: str, cfg: FunnelConfig | None = None) -> DataFrame:
-    """Stage an intermediate under the work folder; cuts the lineage."""
-    return replace_table(df, table_path(df.sparkSession, name, cfg))
+    """Stage an intermediate in a new folder under the work folder; cuts the lineage."""
+    return replace_table(df, table_path(df.sparkSession, os.path.join("stages", f"{name}-{uuid.uuid4().hex}"), cfg))
+
+
+def publish_table(df: DataFrame, name: str, cfg: FunnelConfig | None = None) -> DataFrame:
+    """Replace the published table ``name``, and return this run's own copy of it.
+
+    The copy stays readable after later runs have replaced the published table.
+    """
+    own = stage_result(df, name, cfg)
+    replace_table(own, table_path(df.sparkSession, name, cfg))
+    return own
 
 
 def cluster_by(df: DataFrame, key: str) -> DataFrame:
@@ -95,16 +107,20 @@ def version_path(root: str, version: int) -> str:
     return os.path.join(root, f"v={version}")
 
 
+def log_version(spark: SparkSession, root: str, version: int, **marks) -> None:
+    """Record a version of a store as finished, with what it has processed."""
+    row = {"version": version, **marks}
+    spark.createDataFrame([row]).write.mode("append").parquet(os.path.join(root, "commit_log"))
+
+
 def commit_version(df: DataFrame, root: str, version: int, **marks) -> DataFrame:
     """Write version ``version`` of a store, then record it in the commit log.
 
     A stop before the log row is written leaves the version uncommitted, and
     the rerun rewrites it in place; readers only follow the log.
     """
-    spark = df.sparkSession
     out = replace_table(df, version_path(root, version))
-    row = {"version": version, **marks}
-    spark.createDataFrame([row]).write.mode("append").parquet(os.path.join(root, "commit_log"))
+    log_version(df.sparkSession, root, version, **marks)
     return out
 
 
