@@ -2,17 +2,15 @@
 
 ``monthly_volume_forecast`` fits, per series (eligible allocations, eligible
 folders), a linear trend to the monthly counts of complete months by least
-squares, scales it by a month-of-year factor, and projects it over the next
-months.  The fit needs only five sums per series, which Spark aggregates;
-the monthly tables are one row per month.
+squares, and scales it by how calendar months differ from the trend.  Spark
+aggregates the sums that the fit needs; the monthly tables are one row per month.
 
 ``days_to_close_forecast`` gives each open eligible folder the expected
-number of further days until it closes, learned from folders that already
-closed in the same segment: the mean of (days to close - days open) over the
-closed folders that took longer than this folder has been open.  Closed
-folders are reduced to counts and sums per whole day, turned into suffix
-sums per segment, and each open folder looks up its day, so no open folder
-is ever paired with individual closed ones.
+number of further days until it closes.  For each segment and day of age it
+takes the share of folders that close that day among all that reach that age,
+open ones included.  Beyond the age of the slowest closing the segment's
+closings per day of waiting take over.  Folders are reduced to counts per whole
+day, so no open folder is ever paired with individual closed ones.
 """
 
 from __future__ import annotations
@@ -21,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanfunnel.config import FunnelConfig, resolve
-from loanfunnel.functions.columns import seconds_between, ts_literal
+from loanfunnel.functions.columns import elapsed_days, kill_date, ts_literal
 from loanfunnel.plans.allocation import allocation_detail
 from loanfunnel.plans.folder import folder_detail
 from loanfunnel.sources.tables import Sources
 
 HORIZON_MONTHS = 6
-FIT_MONTHS = 24
+# Months at the trend that are added to each calendar month's own, to steady its factor.
+SEASON_PRIOR = 6
 
 
 def _month_index(col: str) -> F.Column:
@@ -56,96 +55,90 @@ def monthly_series(spark: SparkSession, source, cfg: FunnelConfig | None = None)
     return alloc.unionByName(fold)
 
 
-def fit_and_project(series: DataFrame, horizon: int = HORIZON_MONTHS,
-                    fit_months: int = FIT_MONTHS) -> DataFrame:
+def fit_and_project(series: DataFrame, horizon: int = HORIZON_MONTHS, fit_months: int | None = None,
+                    season_prior: float = SEASON_PRIOR) -> DataFrame:
     """Seasonal linear-trend forecast of each series for ``horizon`` months after its last.
 
-    Trend: least squares over the last ``fit_months`` months.  Season: the
-    mean count of a calendar month over all history divided by the overall
-    mean (1 when a calendar month never occurred).
+    Trend: least squares over all months, or the last ``fit_months``.  Season: what the
+    same months of the year counted, divided by what the trend gives for them; both
+    with ``season_prior`` average months added, as a calendar month occurs only a few times.
     """
-    s = series.withColumn("_i", _month_index("month_key")).withColumn(
-        "_moy", F.col("month_key") % 100)
-    last = s.groupBy("series").agg(F.max("_i").alias("_last"), F.avg("n").alias("_mean"))
-    s = s.join(last, "series")
-    recent = s.where(F.col("_i") > F.col("_last") - fit_months)
-    x = F.col("_i") - F.col("_last")
-    fit = recent.groupBy("series").agg(
-        F.count(F.lit(1)).alias("_k"), F.sum(x).alias("_sx"), F.sum("n").alias("_sy"),
-        F.sum(x * F.col("n")).alias("_sxy"), F.sum(x * x).alias("_sxx"),
-        F.first("_last").alias("_last"))
-    den = F.col("_k") * F.col("_sxx") - F.col("_sx") * F.col("_sx")
-    slope = F.when(den != 0, (F.col("_k") * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / den
-                   ).otherwise(F.lit(0.0))
-    fit = fit.select("series", "_last", slope.alias("_b"),
-                     ((F.col("_sy") - slope * F.col("_sx")) / F.col("_k")).alias("_a"))
-    season = (s.groupBy("series", "_moy").agg(F.avg("n").alias("_m"), F.first("_mean").alias("_o"))
-              .select("series", "_moy", F.when(F.col("_o") > 0, F.col("_m") / F.col("_o"))
-                      .otherwise(F.lit(1.0)).alias("_season")))
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"))
-    ahead = ahead.withColumn("_i", F.col("_last") + F.col("_h")).withColumn(
-        "month_key", _index_to_month("_i")).withColumn("_moy", F.col("month_key") % 100)
-    ahead = ahead.join(season, ["series", "_moy"], "left")
-    trend = F.col("_a") + F.col("_b") * F.col("_h")
-    value = F.greatest(F.lit(0.0), trend * F.coalesce(F.col("_season"), F.lit(1.0)))
-    return ahead.select("series", "month_key", F.col("_h").cast("int").alias("months_ahead"),
-                        value.alias("forecast"), trend.alias("trend"),
-                        F.coalesce(F.col("_season"), F.lit(1.0)).alias("season_factor"))
+    s = series.withColumn("_i", _month_index("month_key"))
+    s = s.join(s.groupBy("series").agg(F.max("_i").alias("_last")), "series").withColumn(
+        "_x", F.col("_i") - F.col("_last"))
+    if fit_months is not None:
+        s = s.where(F.col("_x") > -fit_months)
+    slope = F.coalesce(F.regr_slope("n", "_x"), F.lit(0.0))
+    fit = s.groupBy("series", "_last").agg(
+        slope.alias("_b"), (F.avg("n") - slope * F.avg("_x")).alias("_a"), F.avg("n").alias("_mean"))
+    extra = F.first("_mean") * season_prior
+    on_trend = F.sum(F.greatest(F.lit(0.0), F.col("_a") + F.col("_b") * F.col("_x")))
+    season = (s.join(fit.drop("_last"), "series").groupBy("series", (F.col("month_key") % 100).alias("_moy"))
+              .agg(((F.sum("n") + extra) / (on_trend + extra)).alias("season_factor")))
+    ahead = (fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead"))
+             .withColumn("_i", F.col("_last") + F.col("months_ahead"))
+             .withColumn("month_key", _index_to_month("_i"))
+             .withColumn("_moy", F.col("month_key") % 100)
+             .withColumn("trend", F.col("_a") + F.col("_b") * F.col("months_ahead"))
+             .join(season, ["series", "_moy"], "left")
+             .withColumn("season_factor", F.coalesce("season_factor", F.lit(1.0))))
+    return ahead.select("series", "month_key", "months_ahead",
+                        F.greatest(F.lit(0.0), F.col("trend") * F.col("season_factor")).alias("forecast"),
+                        "trend", "season_factor")
 
 
 def monthly_volume_forecast(spark: SparkSession, source, cfg: FunnelConfig | None = None,
-                            horizon: int = HORIZON_MONTHS) -> DataFrame:
+                            horizon: int = HORIZON_MONTHS, fit_months: int | None = None) -> DataFrame:
     """Forecast eligible allocation and folder counts for the next ``horizon`` months."""
-    return fit_and_project(monthly_series(spark, source, cfg), horizon)
+    return fit_and_project(monthly_series(spark, source, cfg), horizon, fit_months)
+
+
+def remaining_days(folders: DataFrame) -> DataFrame:
+    """Expected further days until closing by ``segment`` and whole day of age ``day``.
+
+    ``folders`` has segment, age (days until closing, or until now or withdrawal) and
+    closed (0 or 1).  The last day of each segment stands for all later ones.
+    """
+    per_day = folders.groupBy("segment", F.floor("age").cast("int").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("closed").alias("closed"), F.sum("age").alias("waited"))
+    this_age_or_older = Window.partitionBy("segment").orderBy(F.desc("day"))
+    segments = per_day.withColumn("rate", F.col("closed") / F.sum("n").over(this_age_or_older)).groupBy("segment").agg(
+        # A segment without a closing counts as half a closing.
+        (F.sum("waited") / F.greatest(F.sum("closed"), F.lit(0.5))).alias("tail"),
+        F.coalesce(F.max(F.when(F.col("closed") > 0, F.col("day"))), F.lit(0)).alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("day", "rate"))).alias("rates"))
+
+    def day_before(known, day):
+        rate = F.coalesce(F.try_element_at("rates", day), F.lit(0.0))
+        # Who closes on a day does so at noon on average.
+        days = rate * 0.5 + (1 - rate) * (1 + F.element_at(known, -1)["days"])
+        return F.array_append(known, F.struct(day.alias("day"), days.alias("days")))
+
+    beyond = F.array(F.struct((F.col("last") + 1).alias("day"), F.col("tail").alias("days")))
+    return segments.select("segment", F.inline(F.aggregate(
+        F.sequence("last", F.lit(0), F.lit(-1)), beyond, day_before)))
 
 
 def days_to_close_forecast(spark: SparkSession, source,
                            cfg: FunnelConfig | None = None) -> DataFrame:
     """Expected further days until close for each open eligible folder.
 
-    Open: not closed and not withdrawn or denied at as_of.  A folder open for
-    d whole days (d = floor of its days open) is compared with the closed
-    folders of its segment that took at least d + 1 days; the forecast is
-    their mean days to close minus the folder's days open, null when no
-    closed folder took that long.
+    Open: neither closed nor withdrawn or denied by as_of.  The forecast supposes that
+    the folder isn't withdrawn.  Folders without a time have no age and are left out.
     """
     cfg = resolve(cfg)
-    t = Sources.resolve(spark, source)
-    d = folder_detail(spark, t, cfg).where(F.col("event_ts").isNotNull())
-    closed = (d.where(F.col("closed") == 1)
-              .select("segment", F.col("days_to_close").alias("_days"),
-                      F.floor("days_to_close").cast("int").alias("_day")))
-    per_day = closed.groupBy("segment", "_day").agg(F.count(F.lit(1)).alias("_n"),
-                                                    F.sum("_days").alias("_s"))
-    # Suffix sums: closed folders whose whole day is at least _day.
-    later = Window.partitionBy("segment").orderBy(F.col("_day").desc()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    suffix = per_day.select("segment", "_day", F.sum("_n").over(later).alias("_cn"),
-                            F.sum("_s").over(later).alias("_cs"))
-    open_days = seconds_between("event_ts", ts_literal(cfg.as_of)) / F.lit(86400.0)
-    opened = (d.where((F.col("closed") == 0) & F.col("kill_ts").isNull())
-              .select("loan_sk", "lead_id", "month_key", "segment",
-                      open_days.alias("days_open"))
-              .withColumn("_look", F.floor("days_open").cast("int") + 1))
-    # Each open folder takes the suffix row of the smallest closed day at or
-    # above its lookup day: lookup keys and closed days are merged in one
-    # ordered list per segment (a key before a closed day of the same value),
-    # and each key takes the first closed day that follows it.
-    days = suffix.select("segment", F.col("_day").alias("_look"), "_cn", "_cs")
-    nxt = (Window.partitionBy("segment").orderBy("_look", "_k")
-           .rowsBetween(0, Window.unboundedFollowing))
-    keys = opened.select("segment", "_look").distinct()
-    lookup = (keys.select("segment", "_look", F.lit(None).cast("long").alias("_cn"),
-                          F.lit(None).cast("double").alias("_cs"), F.lit(0).alias("_k"))
-              .unionByName(days.select("*", F.lit(1).alias("_k")))
-              .withColumn("_cn2", F.first("_cn", ignorenulls=True).over(nxt))
-              .withColumn("_cs2", F.first("_cs", ignorenulls=True).over(nxt))
-              .where(F.col("_k") == 0)
-              .select("segment", "_look", "_cn2", "_cs2"))
-    out = opened.join(lookup, ["segment", "_look"], "left")
-    remaining = F.when(F.col("_cn2") > 0,
-                       F.col("_cs2") / F.col("_cn2") - F.col("days_open"))
-    return out.select("loan_sk", "lead_id", "month_key", "segment", "days_open",
-                      remaining.alias("expected_days_to_close"),
-                      F.coalesce(F.col("_cn2"), F.lit(0)).cast("long").alias("closed_reference"))
-
+    now = ts_literal(cfg.as_of)
+    known = folder_detail(spark, source, cfg).where(F.col("event_ts") <= now).select(
+        "loan_sk", "lead_id", "month_key", "segment", "event_ts",
+        *[F.when(c <= now, c).alias(name) for name, c in (
+            ("_closing", F.col("closing_ts")), ("_kill", kill_date("withdrawn_ts", "denied_ts")))])
+    end = F.coalesce("_closing", "_kill", now)
+    # Some closings and withdrawals are dated before the folder; they tell nothing about its pace.
+    aged = known.where(end >= F.col("event_ts")).withColumn("age", elapsed_days("event_ts", end))
+    pace = remaining_days(aged.select("segment", "age", F.col("_closing").isNotNull().cast("int").alias("closed")))
+    last = pace.groupBy("segment").agg(F.max("day").alias("_beyond"))
+    waiting = (aged.where(F.col("_closing").isNull() & F.col("_kill").isNull()).join(last, "segment")
+               .withColumn("day", F.least(F.floor("age").cast("int"), F.col("_beyond"))))
+    return waiting.join(pace, ["segment", "day"]).select(
+        "loan_sk", "lead_id", "month_key", "segment", F.col("age").alias("days_open"),
+        F.col("days").alias("expected_days_to_close"))

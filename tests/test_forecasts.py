@@ -1,55 +1,74 @@
-"""Forecasts checked against brute-force computations on the same rows."""
+"""Forecasts on rows built for the test, and against what happened later."""
 
 from __future__ import annotations
 
-import math
+import datetime as dt
+import os
 
-import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from loanfunnel.config import FunnelConfig
 from loanfunnel.plans import folder, forecasts
+from tests.conftest import data_root
 
 
-def test_days_to_close_matches_brute_force(spark, sf01):
-    got = {(r.loan_sk, r.lead_id): r for r in
-           forecasts.days_to_close_forecast(spark, sf01).collect()}
-    detail = folder.folder_detail(spark, sf01).where("event_ts IS NOT NULL").collect()
-    closed = {}
-    for r in detail:
-        if r.closed == 1:
-            closed.setdefault(r.segment, []).append(r.days_to_close)
-    assert got
-    for key, row in got.items():
-        d = math.floor(row.days_open)
-        longer = [x for x in closed.get(row.segment, []) if math.floor(x) >= d + 1]
-        assert row.closed_reference == len(longer)
-        if longer:
-            assert math.isclose(row.expected_days_to_close,
-                                sum(longer) / len(longer) - row.days_open, rel_tol=1e-9)
-            assert row.expected_days_to_close > 0
-        else:
-            assert row.expected_days_to_close is None
-
-
-def test_volume_forecast_matches_least_squares(spark, sf01):
-    series = forecasts.monthly_series(spark, sf01).toPandas()
-    out = forecasts.monthly_volume_forecast(spark, sf01).toPandas()
-    for name, g in series.groupby("series"):
-        g = g.sort_values("month_key")
-        idx = (g.month_key // 100) * 12 + g.month_key % 100 - 1
-        last = idx.max()
-        recent = g[idx > last - forecasts.FIT_MONTHS]
-        x = ((recent.month_key // 100) * 12 + recent.month_key % 100 - 1 - last).to_numpy(float)
-        b, a = np.polyfit(x, recent.n.to_numpy(float), 1)
-        f = out[out.series == name].sort_values("months_ahead")
-        assert list(f.months_ahead) == list(range(1, forecasts.HORIZON_MONTHS + 1))
-        for _, row in f.iterrows():
-            assert math.isclose(row.trend, a + b * row.months_ahead, rel_tol=1e-9, abs_tol=1e-6)
-            moy = row.month_key % 100
-            hist = g[g.month_key % 100 == moy].n
-            season = hist.mean() / g.n.mean() if len(hist) else 1.0
-            assert math.isclose(row.season_factor, season, rel_tol=1e-9)
-            assert math.isclose(row.forecast, max(0.0, row.trend * season), rel_tol=1e-9,
-                                abs_tol=1e-6)
-        first = f.month_key.iloc[0]
-        lm = g.month_key.max()
-        assert first == (lm + 1 if lm % 100 < 12 else (lm // 100 + 1) * 100 + 1)
+def test_remaining_days_by_hand(spark):
+    rows = [("a", 1.5, 1), ("a", 3.5, 1), ("a", 9.0, 0), ("a", 10.0, 0), ("b", 7.0, 0)]
+    got = {(r.segment, r.day): r.days for r in
+           forecasts.remaining_days(spark.createDataFrame(rows, "segment string, age double, closed int")).collect()}
+    a4 = 24 / 2                            # 24 days of waiting, two closings
+    a3 = 0.5 / 3 + 2 / 3 * (1 + a4)        # one of the three that reach day 3 closes
+    a2 = 1 + a3
+    a1 = 0.5 / 4 + 3 / 4 * (1 + a2)
+    expected = {("a", 4): a4, ("a", 3): a3, ("a", 2): a2, ("a", 1): a1, ("a", 0): 1 + a1,
+                ("b", 1): 14.0, ("b", 0): 15.0}
+    assert got == pytest.approx(expected)
+
+
+def test_every_open_folder_has_a_forecast_better_than_the_mean(spark):
+    """Forecasts of June against the half year after it, in days waited within that time."""
+    source = os.path.join(data_root(), "sf0.1")
+    june, horizon = FunnelConfig(as_of=dt.datetime(2026, 6, 28, 8)), 180.0
+    got = forecasts.days_to_close_forecast(spark, source, june)
+    later = folder.folder_detail(spark, source, june)
+    mean = later.where(F.col("closing_ts") <= F.lit(june.as_of)).agg(F.avg("days_to_close")).first()[0]
+    waits = (F.unix_timestamp(F.col("closing_ts").cast("timestamp")) - june.as_of.replace(
+        tzinfo=dt.timezone.utc).timestamp()) / 86400
+    true = F.least(F.coalesce(waits, F.lit(horizon)), F.lit(horizon))
+    rows = (got.join(later.select("loan_sk", "lead_id", true.alias("waited")).distinct(), ["loan_sk", "lead_id"])
+            .select("waited", "expected_days_to_close").collect())
+    assert len(rows) > 500 and all(r.expected_days_to_close > 0 for r in rows)
+    error = sum(abs(min(r.expected_days_to_close, horizon) - r.waited) for r in rows)
+    assert error < 0.5 * sum(abs(mean - r.waited) for r in rows)
+
+
+def test_volume_forecast_finds_trend_and_season(spark):
+    """Growth by 2 a month, Decembers doubled: the factor holds the season alone."""
+    rows = [("s", year * 100 + month, (100 + 2 * (12 * (year - 2020) + month)) * (2 if month == 12 else 1))
+            for year in range(2020, 2026) for month in range(1, 13)]
+    series = spark.createDataFrame(rows, "series string, month_key int, n long")
+    got = {r.month_key: r for r in forecasts.fit_and_project(series, 12, season_prior=0).collect()}
+    assert sorted(got) == list(range(202601, 202613))
+    assert got[202612].season_factor / got[202611].season_factor == pytest.approx(2, rel=0.03)
+    assert got[202612].forecast == pytest.approx(2 * 268, rel=0.08)
+    assert got[202606].forecast == pytest.approx(256, rel=0.08)
+
+
+def test_volume_forecast_is_no_worse_than_last_years_mean(spark):
+    """Back-test from every month with two years before and six months after it."""
+    history = forecasts.monthly_series(spark, os.path.join(data_root(), "sf0.1")).toPandas()
+    cut, actual, simple = [], {}, {}
+    for name, g in history.sort_values("month_key").groupby("series"):
+        for start in range(24, len(g) - 5):
+            label = f"{name} {start}"
+            cut += [(label, int(m), int(n)) for m, n in zip(g.month_key[:start], g.n[:start])]
+            for m, n in zip(g.month_key[start:start + 6], g.n[start:start + 6]):
+                actual[label, m], simple[label, m] = n, g.n[start - 12:start].mean()
+    found = forecasts.fit_and_project(spark.createDataFrame(cut, "series string, month_key int, n long")).collect()
+    assert len(found) == len(actual)
+
+    def error(forecast: dict) -> float:
+        return sum(abs(forecast[k] - n) for k, n in actual.items())
+
+    assert error({(r.series, r.month_key): r.forecast for r in found}) <= error(simple)
