@@ -55,6 +55,11 @@ def repeated_window_words(words: Column, n: Column) -> Column:
     return F.when(n < 3, F.lit(0).cast("long")).otherwise(covered)
 
 
+def line_hash(line: Column) -> Column:
+    """A hash of a line, whatever its case and white space."""
+    return F.xxhash64(F.lower(F.btrim(F.regexp_replace(line, SPACE + "+", " "))))
+
+
 def text_measures(docs: DataFrame, host: str) -> DataFrame:
     """One row per document: counts over its whole text, and its distinct lines as hash and length."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -72,8 +77,7 @@ def text_measures(docs: DataFrame, host: str) -> DataFrame:
             let(n, lambda k: repeated_window_words(words, k)).alias("n_repeat_words"))
 
     def hashed(line: Column) -> Column:
-        plain = F.lower(F.btrim(F.regexp_replace(line, SPACE + "+", " ")))
-        return F.struct(F.xxhash64(plain).alias("hash"), F.length(line).alias("chars"))
+        return F.struct(line_hash(line).alias("hash"), F.length(line).alias("chars"))
 
     return (split.withColumn("m", let(F.col("words"), measures))
             .select("doc_id", "host_missing", "host", "text_hash", "m.*", "n_symbols",
@@ -96,8 +100,9 @@ def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50,
                     least_share: float = 0.01, min_left: float = 0.5) -> DataFrame:
     """The measures of each document, ``base_failed``, ``common_chars`` and ``kept``.
 
-    ``common_chars`` counts the characters of lines above the limits.  A document is
-    kept if it passes the base rules and more than ``min_left`` of its characters stay.
+    ``common_chars`` counts the characters of lines above the limits; ``common_lines`` has
+    their hashes.  A document is kept if it passes the base rules and more than ``min_left``
+    of its characters stay.
     """
     measured = stage(text_measures(docs, host).withColumn("row", F.monotonically_increasing_id()), "measures")
     frequent = stage(common_lines(measured, least_documents, least_share), "common-lines")
@@ -105,7 +110,7 @@ def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50,
     removed = (measured.select("row", "host_missing", "host", line)
                .select("row", "host_missing", "host", "line.*")
                .join(frequent, ["host_missing", "host", "hash"])
-               .groupBy("row").agg(F.sum("chars").alias("common_chars")))
+               .groupBy("row").agg(F.sum("chars").alias("common_chars"), F.collect_set("hash").alias("common_lines")))
     all_chars = F.aggregate("lines", F.lit(0).cast("long"), lambda a, x: a + x["chars"])
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
@@ -114,16 +119,21 @@ def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50,
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"),
                     (~failed & (F.col("all_chars") - common > min_left * F.col("all_chars"))).alias("kept"),
-                    common.alias("common_chars"), "text_hash"))
+                    common.alias("common_chars"), "text_hash", "common_lines",
+                    F.when(~F.col("host_missing"), F.col("host")).alias("host")))
 
 
-def good_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents that the rules keep, unchanged."""
-    kept = judge_documents(docs, **options).filter("kept").select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
-    return docs.join(kept, same_text(docs, kept), "left_semi")
+def good_documents(docs: DataFrame, host: str = "source", **options) -> DataFrame:
+    """The documents that the rules keep, without their lines above the limits; other columns stay."""
+    kept = judge_documents(docs, host, **options).filter("kept").select(
+        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), F.col("host").alias("_host"),
+        F.col("common_lines").alias("_common")).dropDuplicates(["_doc_id", "_text_hash", "_host"])
+    joined = docs.join(kept, same_text(docs, kept) & docs[host].eqNullSafe(kept["_host"]))
+    own = F.filter(F.split(docs["text"], "\n"), lambda line: ~F.array_contains(kept["_common"], line_hash(line)))
+    text = F.when(kept["_common"].isNull(), docs["text"]).otherwise(F.array_join(own, "\n"))
+    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document."""
-    return judge_documents(read_table(spark, folder, "documents"))
+    return judge_documents(read_table(spark, folder, "documents")).drop("common_lines", "host")
