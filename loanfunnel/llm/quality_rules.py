@@ -85,19 +85,22 @@ def text_measures(docs: DataFrame, host: str) -> DataFrame:
                     F.transform("lines", hashed).alias("lines")))
 
 
-def common_lines(measured: DataFrame, least_documents: int, least_share: float) -> DataFrame:
-    """Lines held by more distinct texts of a host than ``least_documents`` and ``least_share`` of them."""
+def common_lines(measured: DataFrame, least_documents: int, least_share: float, many_documents: int) -> DataFrame:
+    """Lines held by more distinct texts of a host than ``least_documents`` and ``least_share`` of them.
+
+    More than ``many_documents`` texts suffice however many the host has.
+    """
     keys = ["host_missing", "host"]
     texts = measured.groupBy(*keys).agg(F.count_distinct("text_hash").alias("texts"))
     lines = measured.select(*keys, "text_hash", F.explode("lines.hash").alias("hash"))
     return (lines.groupBy(*keys, "hash").agg(F.count_distinct("text_hash").alias("holders"))
             .filter(F.col("holders") > least_documents).join(texts, keys)
-            .filter(F.col("holders") > least_share * F.col("texts")).select(*keys, "hash"))
+            .filter((F.col("holders") > least_share * F.col("texts")) | (F.col("holders") > many_documents)).select(*keys, "hash"))
 
 
 def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50,
                     max_repeat_percent: int = 50, least_documents: int = 10,
-                    least_share: float = 0.01, min_left: float = 0.5) -> DataFrame:
+                    least_share: float = 0.01, min_left: float = 0.5, many_documents: int = 500) -> DataFrame:
     """The measures of each document, ``base_failed``, ``common_chars`` and ``kept``.
 
     ``common_chars`` counts the characters of lines above the limits; ``common_lines`` has
@@ -105,7 +108,7 @@ def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50,
     of its characters stay.
     """
     measured = stage(text_measures(docs, host).withColumn("row", F.monotonically_increasing_id()), "measures")
-    frequent = stage(common_lines(measured, least_documents, least_share), "common-lines")
+    frequent = stage(common_lines(measured, least_documents, least_share, many_documents), "common-lines")
     line = F.explode("lines").alias("line")
     removed = (measured.select("row", "host_missing", "host", line)
                .select("row", "host_missing", "host", "line.*")
