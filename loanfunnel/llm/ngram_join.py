@@ -7,14 +7,13 @@
    sizes, so segments are cut for bands of sizes.
 3. A family is sorted by set size and laid out in tiles of bounded size; only tiles with
    sizes that can reach the threshold meet.  Hashed bitmaps bound the overlap of each pair
-   from above, and pairs that can still pass are decided by intersecting the sorted sets,
-   unless they are linked through others already.
+   from above, and every pair that can still pass is decided by intersecting the sets.
 
 Of large sets only the first ``MOST_SEGMENTS`` segments are used.  A pair at the very
 threshold is then missed with a chance of 1 in 10^8, a closer pair with less.
 
 Null texts and texts without words link with nothing.  Repeated rows are equal documents.
-A row without an id links only to rows whose set is equal.
+Rows that share an id or have none are compared by their own texts.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanfunnel.llm.common import read_table, running_total, stage, text_hash
+from loanfunnel.llm.common import read_table, running_total, same_text, stage, text_hash
 from loanfunnel.llm.components import connected_components
 from loanfunnel.llm.shingles import in_parts, mix, shingle_sets
 
@@ -73,8 +72,8 @@ class SegmentKeys:
 
 
 def sketch_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, two hashes of the set, and its keys."""
-    schema = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "hash_a": pa.int64(), "hash_b": pa.int64(),
+    """doc_id, text_hash, n_shingles, two hashes of the set, and its keys."""
+    schema = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "n_shingles": pa.int64(), "hash_a": pa.int64(), "hash_b": pa.int64(),
                         "keys": pa.list_(pa.int64())})
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +83,7 @@ def sketch_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for begin, end in in_parts(sizes, BYTES_AT_ONCE):
                 part = batch.slice(begin, end - begin)
                 sets = list(shingle_sets(part.column("text").to_pylist(), words))
-                columns = [part.column("doc_id"), pa.array(map(len, sets), pa.int64())]
+                columns = [part.column("doc_id"), part.column("text_hash"), pa.array(map(len, sets), pa.int64())]
                 for salt in (1, 2):
                     columns.append(pa.array(np.array([mix(s + np.uint64(salt)).sum() for s in sets], np.uint64).view(np.int64)))
                 found = [keys.of(s).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
@@ -92,122 +91,155 @@ def sketch_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found))))
                 yield pa.record_batch(columns, schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, hash_a long, hash_b long, keys array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text", text_hash(F.col("text")).alias("text_hash")).mapInArrow(
+        sketch, "doc_id long, text_hash long, n_shingles long, hash_a long, hash_b long, keys array<long>")
 
 
 def lay_out_tiles(families: DataFrame, percent: int) -> DataFrame:
-    """Place each id (with component and n_shingles) in every pair of tiles where it is compared."""
+    """Place each set (id, component, n_shingles and more) in every pair of tiles where it is compared."""
     placed = running_total(families.withColumn("one", F.lit(1)), ["component"], "n_shingles", ["id"], "one", "place")
-    placed = placed.withColumn("tile", F.floor((F.col("place") - 1) / TILE)).drop("one", "place")
-    tiles = placed.groupBy("component", "tile").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    placed = placed.withColumn("own", F.floor((F.col("place") - 1) / TILE)).drop("one", "place")
+    tiles = placed.groupBy("component", F.col("own").alias("tile")).agg(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     other = tiles.select("component", F.col("tile").alias("other"), F.col("least").alias("other_least"))
     meet = stage(tiles.join(other, "component").filter(
         (F.col("other") >= F.col("tile")) & (F.col("other_least") * percent <= F.col("most") * 100)
     ).select("component", "tile", "other"), "tiles")
-    sides = meet.select("component", "tile", F.struct("tile", "other").alias("pair")).union(
-        meet.filter("tile <> other").select("component", F.col("other").alias("tile"), F.struct("tile", "other")))
-    return placed.join(sides, ["component", "tile"]).select("id", "component", "pair")
+    sides = meet.withColumn("own", F.col("tile")).union(meet.filter("tile <> other").withColumn("own", F.col("other")))
+    return placed.join(sides, ["component", "own"]).drop("n_shingles")
 
 
-def link_tile(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the smallest id that links lead to within the tile."""
+def link_tile(ids: np.ndarray, copies: np.ndarray, tiles: np.ndarray, sets: list[np.ndarray],
+              percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, the smallest id that links lead to, and the number of documents it links with.
+
+    Where two tiles meet, only sets of different tiles are compared, so each pair is tested once.
+    """
     sizes = np.array([len(s) for s in sets])
     bits = np.zeros((len(sets), BITS), np.float32)
     for row, s in zip(bits, sets):
         row[(s % np.uint64(BITS)).astype(np.int64)] = 1
     # A bit that only one of two sets has stands for at least one shingle the other lacks.
     own = sizes - bits.sum(1)
-    root = list(range(len(sets)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
+    distinct, numbered = np.unique(np.concatenate(sets), return_inverse=True)
+    numbered = np.split(numbered, np.cumsum(sizes)[:-1])
+    held = np.zeros(len(distinct), bool)
+    two_tiles = tiles.min() < tiles.max()
+    low, links = ids.copy(), np.zeros(len(sets), np.int64)
     for begin in range(0, len(sets), 256):
         rows = slice(begin, begin + 256)
         common = bits[rows] @ bits.T
         overlap = common + np.minimum(own[rows, None], own[None])
-        may = overlap * (100 + percent) >= percent * (sizes[rows, None] + sizes[None])
-        for i, j in zip(*(x.tolist() for x in np.nonzero(np.triu(may, begin + 1)))):
+        may = np.triu(overlap * (100 + percent) >= percent * (sizes[rows, None] + sizes[None]), begin + 1)
+        if two_tiles:
+            may &= tiles[rows, None] != tiles[None]
+        for i in np.flatnonzero(may.any(1)):
+            others = np.flatnonzero(may[i])
             i += begin
-            a, b = find(i), find(j)
-            if a == b:
-                continue
-            small, large = sorted((sets[i], sets[j]), key=len)
-            at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-            both = int(np.count_nonzero(large[at] == small))
-            if 100 * both >= percent * (len(small) + len(large) - both):
-                root[max(a, b, key=lambda r: ids[r])] = min(a, b, key=lambda r: ids[r])
-    return ids[[find(i) for i in range(len(sets))]]
+            held[numbered[i]] = True
+            starts = np.cumsum(sizes[others]) - sizes[others]
+            both = np.add.reduceat(held[np.concatenate([numbered[j] for j in others])], starts, dtype=np.int64)
+            held[numbered[i]] = False
+            linked = others[100 * both >= percent * (sizes[i] + sizes[others] - both)]
+            if len(linked):
+                links[i] += copies[linked].sum()
+                links[linked] += copies[i]
+                joined = np.unique(low[np.append(linked, i)])
+                if len(joined) > 1:
+                    low[np.isin(low, joined)] = joined[0]
+    return low, links
 
 
 def link_families(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Edges ``a``, ``b`` between linked documents of rows id, component, pair and text."""
+    """Edges ``a``, ``b`` between linked sets, and the links that each tile adds to ``a``.
+
+    ``texts`` has id, copies, component, tile, other, own and text.
+    """
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, ids, sets = None, [], []
+        group, members, sets = None, [], []
 
         def edges() -> pa.RecordBatch:
-            found = np.array(ids, np.int64)
-            low = link_tile(found, sets, percent)
-            linked = low != found
-            return pa.record_batch({"a": found[linked], "b": low[linked]})
+            ids, copies, tiles = np.array(members, np.int64).T
+            low, links = link_tile(ids, copies, tiles, sets, percent)
+            linked = links > 0
+            return pa.record_batch({"a": ids[linked], "b": low[linked], "n_links": links[linked]})
 
         for batch in batches:
             sizes = pc.binary_length(batch.column("text")).to_numpy()
             for begin, end in in_parts(sizes, BYTES_AT_ONCE):
                 part = batch.slice(begin, end - begin)
-                keys = zip(part.column("component").to_pylist(), part.column("tile").to_pylist(), part.column("other").to_pylist())
-                for key, doc, s in zip(keys, part.column("id").to_pylist(), shingle_sets(part.column("text").to_pylist(), words)):
+                keys = zip(*(part.column(c).to_pylist() for c in ("component", "tile", "other")))
+                rows = zip(*(part.column(c).to_pylist() for c in ("id", "copies", "own")))
+                for key, row, s in zip(keys, rows, shingle_sets(part.column("text").to_pylist(), words)):
                     if key != group:
-                        if len(ids) > 1:
+                        if len(members) > 1:
                             yield edges()
-                        group, ids, sets = key, [], []
-                    ids.append(doc)
+                        group, members, sets = key, [], []
+                    members.append(row)
                     sets.append(s)
-        if len(ids) > 1:
+        if len(members) > 1:
             yield edges()
 
     keys = ["component", "tile", "other"]
-    return (texts.select("id", "component", "pair.tile", "pair.other", "text")
-            .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, "a long, b long"))
+    return (texts.select("id", "copies", "own", *keys, "text")
+            .repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, "a long, b long, n_links long"))
 
 
-def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
+def link_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, text_hash, n_shingles, n_links and ``first`` of each row.
 
-    Two documents link when ``percent`` of the shingles that either has are in both.
+    ``first`` has the doc_id and text_hash of the first document that links lead to: the one
+    with the smallest doc_id, and rows without an id last.  It is null for texts without words.
     """
     sketches = stage(sketch_documents(docs, words, percent), "sketches")
     same = ["n_shingles", "hash_a", "hash_b"]
-    filled = sketches.filter("n_shingles > 0")
-    equal = filled.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    firsts = stage(equal, "distinct-sets")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    # Each distinct set has an id of its own, in the order of the first documents.
+    sets = stage(sketches.filter("n_shingles > 0").groupBy(*same).agg(
+        F.min(order).alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys"))
+        .orderBy("first").withColumn("id", F.monotonically_increasing_id()), "distinct-sets")
 
-    meeting = (filled.join(firsts.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-               .select(F.col("doc_id").alias("id"), F.explode("keys").alias("key")))
+    meeting = sets.select("id", F.explode("keys").alias("key"))
     leaders = meeting.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter("leader <> last")
     near = meeting.join(leaders, "key").filter("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
-    families = connected_components(near).join(firsts.select(F.col("first_id").alias("id"), "n_shingles"), "id")
+    members = sets.select("id", "n_shingles", "copies", F.coalesce("first.doc_id", F.lit(0)).alias("_doc_id"),
+                          F.col("first.text_hash").alias("_text_hash"))
+    families = connected_components(near).join(members, "id")
 
     tiles = stage(lay_out_tiles(stage(families, "families"), percent), "tile-members")
-    texts = tiles.join(docs.select(F.col("doc_id").cast("long").alias("id"), "text").dropDuplicates(["id"]), "id")
-    linked = connected_components(link_families(texts, words, percent)).withColumnRenamed("id", "first_id")
-    found = firsts.join(linked, "first_id", "left").select(
-        *same, F.coalesce("component", "first_id").alias("component_id"))
+    # Without nulls in its keys, the join takes the texts as dropDuplicates has dealt them.  That rows
+    # without an id count as 0 is harmless, since the hash stands for the same text.
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("_doc_id"),
+                        text_hash(F.col("text")).alias("_text_hash"), "text").dropDuplicates(["_doc_id", "_text_hash"])
+    links = stage(link_families(tiles.join(texts, ["_doc_id", "_text_hash"]), words, percent), "links")
+    counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("n_links").alias("n_links"))
+    found = (sets.select(*same, "id", "copies").join(connected_components(links.select("a", "b")), "id", "left")
+             .join(counts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+             .join(sets.select(F.col("id").alias("component"), "first"), "component")
+             .select(*same, "first", (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links")))
     return (sketches.drop("keys").join(found, same, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "text_hash", "n_shingles", F.coalesce("n_links", F.lit(0)).alias("n_links"), "first"))
+
+
+def link_documents(docs: DataFrame, **options) -> DataFrame:
+    """doc_id, n_shingles, component_id, the smallest doc_id that links lead to, and n_links.
+
+    Two documents link when ``percent`` of the shingles that either has are in both.
+    ``n_links`` counts the other documents that a document links with, copies included.
+    """
+    return link_rows(docs, **options).select(
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), "n_links")
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """The documents without those that link to one with a smaller doc_id.
+    """The first document of each group that links connect, and all texts without words.
 
     Of rows that repeat an id and its text one stays.
     """
-    first = link_documents(docs, **options).filter("doc_id <=> component_id").select(F.col("doc_id").alias("_first_id"))
-    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first_id")), "left_semi")
+    first = link_rows(docs, **options).filter(F.col("first").isNull() | (
+        F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    )).select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
+    return (docs.join(first, same_text(docs, first), "left_semi")
             .withColumn("_text_hash", text_hash(F.col("text"))).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash"))
 
 
