@@ -20,14 +20,15 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE = mix(_lower + _BASE)  # A-Z count as a-z
+_EXACT_BYTE = mix(np.arange(256, dtype=np.uint64) + _BASE)
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base)]))
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts, and its hash.
+def word_hashes(data: np.ndarray, same_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and its hash.  With ``same_case`` A-Z count as a-z.
 
     A word's hash is the sum of its bytes' values times powers of a fixed number, taken
     from running sums over all bytes.
@@ -35,11 +36,20 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     word = ~_SPACE[data]
     edges = np.flatnonzero(np.diff(word, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * powers(_BASE, len(data))[:-1])])
+    values = (_BYTE if same_case else _EXACT_BYTE)[data]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers(_BASE, len(data))[:-1])])
     back = powers(np.uint64(pow(int(_BASE), -1, 2**64)), len(data))
     return starts, mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each position on, taken from running sums over all words."""
+    n = max(0, len(words) - length + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(_BASE, len(words))[:-1])])
+    back = powers(np.uint64(pow(int(_BASE), -1, 2**64)), len(words))
+    return mix((sums[length:length + n] - sums[:n]) * back[:n])
+
+
 def shingle_sets(texts: list[str | None], words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of each text.
 
