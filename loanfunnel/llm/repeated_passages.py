@@ -22,7 +22,7 @@ none are told apart by their texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,7 @@ COMMON = 10_000
 GROUP = 1_000_000
 BYTES_AT_ONCE = 8_000_000
 LEAF = np.dtype([("window", "<u8"), ("node", "<i8"), ("at", "<i4")])
+PLACE = np.dtype([("node", "<i8"), ("at", "<i4")])
 
 
 def _slide(values: np.ndarray, width: int, best) -> np.ndarray:
@@ -90,7 +91,8 @@ def _suspects(docs: DataFrame, window: int) -> DataFrame:
     """Texts with marks that occur again: node (a number of their own), rare and common marks."""
     marked = stage(_mark_counts(docs, window).filter(F.size("marks") > 0).withColumn("node", F.monotonically_increasing_id()), "marks")
     places = marked.select("node", F.explode("marks").alias("mark"))
-    again = places.groupBy("mark").agg(F.count("*").alias("n")).filter("n > 1")
+    # As a table of its own, so that Spark can split the join where a mark is very common.
+    again = stage(places.groupBy("mark").agg(F.count("*").alias("n")).filter("n > 1"), "repeated-marks")
     shared = places.join(again, "mark").groupBy("node").agg(
         F.collect_set(F.when(F.col("n") <= COMMON, F.col("mark"))).alias("rare"),
         F.collect_set(F.when(F.col("n") > COMMON, F.col("mark"))).alias("common"))
@@ -98,17 +100,19 @@ def _suspects(docs: DataFrame, window: int) -> DataFrame:
     return stage(marked.drop("marks").join(shared, "node").dropDuplicates(["_doc_id", "_text_hash"]), "suspects")
 
 
-def _packed(leaves: np.ndarray, group: np.ndarray, repeats: bool) -> pa.RecordBatch:
-    """A row for each group that occurs, with its leaves as bytes."""
+def _packed(rows: np.ndarray, group: np.ndarray) -> pa.Table:
+    """A row for each group that occurs, with its rows as bytes."""
     order = np.argsort(group, kind="stable")
     groups, first = np.unique(group[order], return_index=True)
-    parts = [x.tobytes() for x in np.split(leaves[order], first[1:])] if len(groups) else []
-    return pa.record_batch({"group": pa.array(groups.astype(np.int64)), "repeats": pa.array([repeats] * len(parts), pa.bool_()),
-                            "leaves": pa.array(parts, pa.binary())})
+    parts = [x.tobytes() for x in np.split(rows[order], first[1:])] if len(groups) else []
+    return pa.table({"group": pa.array(groups.astype(np.int64)), "rows": pa.array(parts, pa.binary())})
 
 
 def _suffixes(docs: DataFrame, suspects: DataFrame, window: int, groups: int) -> DataFrame:
     """Suffixes that may repeat, and those that repeat within a batch, packed by group."""
+    def labelled(packed: pa.Table, repeats: bool) -> list[pa.RecordBatch]:
+        return packed.append_column("repeats", pa.array([repeats] * len(packed), pa.bool_())).to_batches()
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end in in_parts(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), BYTES_AT_ONCE):
@@ -122,29 +126,43 @@ def _suffixes(docs: DataFrame, suspects: DataFrame, window: int, groups: int) ->
                 leaves["node"], leaves["at"] = node[found.doc[at]], at - found.bounds[found.doc[at]]
                 prefix = np.where(is_common[at], leaves["window"], found.runs[at])
                 _, first, same, times = np.unique(leaves["window"], return_index=True, return_inverse=True, return_counts=True)
-                yield _packed(leaves[first], prefix[first] % np.uint64(groups), False)
+                yield from labelled(_packed(leaves[first], prefix[first] % np.uint64(groups)), False)
                 known = np.unique(leaves[times[same] > 1])
                 # Dealt by place, so that equal rows of other batches meet here and count once.
-                yield _packed(known, mix(known["node"].view(np.uint64) + known["at"].astype(np.uint64)) % np.uint64(groups), True)
+                place = mix(known["node"].astype(np.uint64) + known["at"].astype(np.uint64))
+                yield from labelled(_packed(known, place % np.uint64(groups)), True)
 
     texts = docs.join(suspects, same_text(docs, suspects)).select("node", "text", "rare", "common")
-    return texts.mapInArrow(cut, "group long, repeats boolean, leaves binary")
+    return texts.mapInArrow(cut, "group long, rows binary, repeats boolean")
+
+
+def _places(leaves: np.ndarray) -> np.ndarray:
+    """Text and position of each leaf, once and in order."""
+    places = np.empty(len(leaves), PLACE)
+    places["node"], places["at"] = leaves["node"], leaves["at"]
+    places = places[np.lexsort((places["at"], places["node"]))]
+    return places[np.append(True, places[1:] != places[:-1])] if len(places) else places
+
+
+def _deep_nodes(groups: int) -> Callable[[pa.Table], pa.Table]:
+    """Finds the leaves below nodes as deep as a window in one group's subtree, and deals them out by text."""
+    def find(table: pa.Table) -> pa.Table:
+        leaves, known = (np.frombuffer(b"".join(table.filter(pc.equal(table["repeats"], x))["rows"].to_pylist()), LEAF)
+                         for x in (False, True))
+        leaves = leaves[np.argsort(leaves["window"], kind="stable")]
+        equal = np.pad(leaves["window"][1:] == leaves["window"][:-1], 1) if len(leaves) else np.zeros(1, bool)
+        places = _places(np.concatenate([leaves[equal[1:] | equal[:-1]], known]))
+        return _packed(places, mix(places["node"].astype(np.uint64)) % np.uint64(groups))
 
+    return find
 
-def _deep_nodes(rows: pa.Table) -> pa.Table:
-    """The leaves below nodes as deep as a window in one group's subtree, as positions by text."""
-    def joined(repeats: bool) -> np.ndarray:
-        return np.frombuffer(b"".join(rows.filter(pc.equal(rows["repeats"], repeats))["leaves"].to_pylist()), LEAF)
 
-    leaves = joined(False)
-    leaves = leaves[np.argsort(leaves["window"], kind="stable")]
-    equal = np.pad(leaves["window"][1:] == leaves["window"][:-1], 1) if len(leaves) else np.zeros(1, bool)
-    found = np.concatenate([leaves[equal[1:] | equal[:-1]], joined(True)])[["node", "at"]]
-    found = found[np.lexsort((found["at"], found["node"]))]
-    found = found[np.append(True, found[1:] != found[:-1])] if len(found) else found
-    nodes, first = np.unique(found["node"], return_index=True)
+def _by_text(table: pa.Table) -> pa.Table:
+    """One row for each text, from the places that all groups found in it."""
+    places = _places(np.frombuffer(b"".join(table["rows"].to_pylist()), PLACE))
+    nodes, first = np.unique(places["node"], return_index=True)
     return pa.table({"node": nodes, "places": pa.ListArray.from_arrays(
-        pa.array(np.append(first, len(found)), pa.int32()), pa.array(found["at"]))})
+        pa.array(np.append(first, len(places)), pa.int32()), pa.array(places["at"]))})
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -154,8 +172,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     marks = suspects.agg(F.sum(F.size("rare") + F.size("common"))).first()[0] or 0
     groups = 1 + marks * window // GROUP
     leaves = _suffixes(docs, suspects, window, groups)
-    found = leaves.groupBy("group").applyInArrow(_deep_nodes, "node long, places array<int>")
-    places = stage(found.groupBy("node").agg(F.flatten(F.collect_list("places")).alias("places")), "repeats")
+    found = leaves.groupBy("group").applyInArrow(_deep_nodes(groups), "group long, rows binary")
+    places = stage(found.groupBy("group").applyInArrow(_by_text, "node long, places array<int>"), "repeats")
     return suspects.select("node", "_doc_id", "_text_hash").join(places, "node").drop("node")
 
 
@@ -169,7 +187,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 sizes.append(len(words))
                 if places.is_valid:
                     steps = np.zeros(len(words) + 1, np.int64)
-                    at = np.unique(places.values.to_numpy())
+                    at = places.values.to_numpy()
                     steps[at] += 1
                     steps[at + window] -= 1
                     words = [w for w, covered in zip(words, np.cumsum(steps)[:-1].tolist()) if not covered]
