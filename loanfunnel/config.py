@@ -43,6 +43,12 @@ GROUP_FALLOUT = 13
 GROUP_WITHDRAWN = 110
 GROUP_DENIED = 120
 
+# Status transactions: the event type of a status change, and the statuses that end a loan.
+EVENT_STATUS_CHANGE = 2
+STATUS_WITHDRAWN = 84
+STATUS_DENIED = 87
+STATUS_CLOSED = 98
+
 # The loan version of events whose loan the source doesn't know.
 UNKNOWN_LOAN = -1
 
@@ -64,6 +70,11 @@ class FunnelConfig:
     folder_groups: tuple[int, ...] = (GROUP_FOLDER,)
     credit_groups: tuple[int, ...] = (GROUP_SOFT_CREDIT, GROUP_HARD_CREDIT)
     loss_groups: tuple[int, ...] = (GROUP_FALLOUT, GROUP_WITHDRAWN)
+    funded_groups: tuple[int, ...] = (GROUP_FUNDED,)
+    # How loans end, as closed, withdrawn and denied: milestone groups and transaction statuses.
+    ended_groups: tuple[int, int, int] = (GROUP_FUNDED, GROUP_WITHDRAWN, GROUP_DENIED)
+    ended_statuses: tuple[int, int, int] = (STATUS_CLOSED, STATUS_WITHDRAWN, STATUS_DENIED)
+    status_change_event: int = EVENT_STATUS_CHANGE
     channel: str = "Core Purchase"
     excluded_purpose: int = 7
     referral_codes: tuple[str, ...] = REFERRAL_CODES

@@ -8,7 +8,7 @@ the report is refreshed.  Only the entry event is windowed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanfunnel.config import FunnelConfig, resolve
@@ -23,7 +23,7 @@ from loanfunnel.functions.columns import (
     seconds_between,
     ts_literal,
 )
-from loanfunnel.operators.filters import first_occurrence
+from loanfunnel.operators.filters import first_occurrence, known_loans
 from loanfunnel.operators.joins import events_in_groups, month_of_day
 from loanfunnel.operators.metrics import conversion_rate, count_rows, funnel_counts, sum_flag
 from loanfunnel.operators.ranking import earliest_tagged, top_n_per_group
@@ -54,27 +54,14 @@ def earliest_credit_pull(spark: SparkSession, source, cfg: FunnelConfig | None =
                         F.col("group_id").alias("credit_group"))
 
 
-def first_later_event(t: Sources, entries: DataFrame, groups, name: str) -> DataFrame:
-    """For each distinct (loan_sk, event_ts) of ``entries``, the earliest stored
-    first occurrence of ``groups`` strictly after it (null times never count).
+def folder_times(t: Sources, cfg: FunnelConfig) -> DataFrame:
+    """``loan_sk`` and ``folder_times``, the distinct times of its stored first folders (one, as a rule)."""
+    folders = events_in_groups(t, cfg.folder_groups, first_occurrence(known_loans(t.milestone_fact)))
+    return folders.groupBy("loan_sk").agg(F.collect_set("event_ts").alias("folder_times"))
 
-    The candidates are stored first occurrences, about one per loan and
-    group; repeated rows are collapsed to distinct times and the candidates
-    are cut to the loans present in ``entries`` with a semi-join before the
-    per-loan join and aggregation.
-    """
-    keys = entries.select("loan_sk", "event_ts").where(F.col("event_ts").isNotNull()).distinct()
-    cand = (events_in_groups(t, groups, first_occurrence(t.milestone_fact))
-            .where(F.col("event_ts").isNotNull())
-            .select("loan_sk", F.col("event_ts").alias("_later_ts")).distinct()
-            .join(keys.select("loan_sk").distinct(), "loan_sk", "left_semi"))
-    later = (keys.join(cand, "loan_sk")
-             .where(F.col("_later_ts") > F.col("event_ts"))
-             .groupBy("loan_sk", "event_ts").agg(F.min("_later_ts").alias(name)))
-    return later
-
-
-def detail_from(cohort: DataFrame, t: Sources, cfg: FunnelConfig) -> DataFrame:
+
+def detail_from(cohort: DataFrame, t: Sources, cfg: FunnelConfig, *extra: Column) -> DataFrame:
+    """The detail rows of a cohort; ``extra`` columns may use any column that the cohort has."""
     credit = earliest_credit_pull(t.spark, t, cfg).select("loan_sk", "first_credit_ts")
     cs = cfg.case_sensitive
     referral = cfg.codes(cfg.referral_codes)
@@ -89,6 +76,7 @@ def detail_from(cohort: DataFrame, t: Sources, cfg: FunnelConfig) -> DataFrame:
         code_flag("web_code", referral, cs).alias("is_referral"),
         code_segment("web_code", referral, cfg.referral_label, cfg.other_label, cs).alias("segment"),
         code_flag("web_code", cfg.codes(cfg.subsegment_codes), cs).alias("is_subsegment"),
+        *extra,
     )
 
 
@@ -149,11 +137,16 @@ def allocation_credit_rate(spark: SparkSession, source,
             .withColumn("credit_rate", ratio("credited", "allocations")))
 
 
-def with_foldered(d: DataFrame, t: Sources, cfg: FunnelConfig) -> DataFrame:
-    """Adds ``folder_ts`` (first later folder) and the 0/1 ``foldered`` flag."""
-    later = first_later_event(t, d, cfg.folder_groups, "folder_ts")
-    return (d.join(later, ["loan_sk", "event_ts"], "left")
-            .withColumn("foldered", F.when(F.col("folder_ts").isNotNull(), 1).otherwise(0)))
+def detail_with_folder(t: Sources, cfg: FunnelConfig) -> DataFrame:
+    """The allocation detail with ``folder_ts`` (first later folder) and the 0/1 flag ``foldered``.
+
+    The cohort meets each loan version's few folder times before it is enriched, so the
+    detail is built once and not joined to itself.
+    """
+    cohort = allocation_cohort(t.spark, t, cfg).join(folder_times(t, cfg), "loan_sk", "left")
+    later = F.array_min(F.filter("folder_times", lambda ts: ts > F.col("event_ts")))
+    return detail_from(cohort, t, cfg, later.alias("folder_ts")).withColumn(
+        "foldered", F.when(F.col("folder_ts").isNotNull(), 1).otherwise(0))
 
 
 def allocation_to_folder_conversion(spark: SparkSession, source,
@@ -161,7 +154,7 @@ def allocation_to_folder_conversion(spark: SparkSession, source,
     """Monthly share of eligible first allocations whose loan later reached a folder."""
     cfg = resolve(cfg)
     t = Sources.resolve(spark, source)
-    d = with_foldered(allocation_detail(spark, t, cfg), t, cfg)
+    d = detail_with_folder(t, cfg)
     return (d.groupBy("month_key", "segment").agg(count_rows("allocations"), sum_flag("foldered"))
             .withColumn("folder_rate", ratio("foldered", "allocations")))
 
@@ -171,7 +164,7 @@ def allocation_to_folder_days(spark: SparkSession, source,
     """Mean days from eligible first allocation to the first later folder, per month."""
     cfg = resolve(cfg)
     t = Sources.resolve(spark, source)
-    d = with_foldered(allocation_detail(spark, t, cfg), t, cfg).where(F.col("foldered") == 1)
+    d = detail_with_folder(t, cfg).where(F.col("foldered") == 1)
     return (d.groupBy("month_key")
             .agg(count_rows("foldered"),
                  F.sum(seconds_between("event_ts", "folder_ts")).alias("_s"))
@@ -185,7 +178,7 @@ def monthly_funnel_stages(spark: SparkSession, source,
     """One funnel line per allocation month: allocations, credit, folder, closing."""
     cfg = resolve(cfg)
     t = Sources.resolve(spark, source)
-    d = with_foldered(allocation_detail(spark, t, cfg), t, cfg)
+    d = detail_with_folder(t, cfg)
     return d.groupBy("month_key").agg(count_rows("allocations"), sum_flag("credited"),
                                       sum_flag("foldered"), sum_flag("closed"))
 

@@ -35,8 +35,9 @@ from loanfunnel.config import (
     resolve,
 )
 from loanfunnel.operators.ranking import micros_since_epoch
-from loanfunnel.plans.allocation import allocation_detail, with_foldered
+from loanfunnel.plans.allocation import allocation_detail, detail_with_folder
 from loanfunnel.plans.folder import folder_detail
+from loanfunnel.sources.sinks import stage_result
 from loanfunnel.sources.tables import Sources
 
 # Months learned from and months scored by the standard runs (yyyyMM).
@@ -105,10 +106,9 @@ def _propensity(spark: SparkSession, source, cfg: FunnelConfig | None, label: st
                 train_until: int, score_from: int, score_until: int) -> DataFrame:
     cfg = resolve(cfg)
     t = Sources.resolve(spark, source)
-    detail = allocation_detail(spark, t, cfg)
-    if label == "foldered":
-        detail = with_foldered(detail, t, cfg)
-    rows = with_features(t, detail)
+    detail = detail_with_folder(t, cfg) if label == "foldered" else allocation_detail(spark, t, cfg)
+    # Each step of the fitting reads the rows again.
+    rows = stage_result(with_features(t, detail), "propensity_features", cfg)
     train = rows.where(F.col("month_key") <= train_until)
     score = rows.where(F.col("month_key").between(score_from, score_until))
     out = score_rows(train, score, label)
@@ -160,8 +160,8 @@ def loss_reason_classifier(spark: SparkSession, source, cfg: FunnelConfig | None
         .alias("log_days_to_kill"),
         F.coalesce(F.dayofweek("event_ts"), F.lit(0)).alias("weekday"),
         F.coalesce(F.hour("event_ts"), F.lit(0)).alias("hour"))
-    rows = history_features(t, d).select(
-        "*", *[F.col(c).cast("double").alias(f"_f_{c}") for c in REASON_FEATURES])
+    rows = stage_result(history_features(t, d).select(
+        "*", *[F.col(c).cast("double").alias(f"_f_{c}") for c in REASON_FEATURES]), "reason_features", cfg)
     train = rows.where((F.col("month_key") <= train_until) & F.col("kill_reason").isNotNull())
     indexer = StringIndexer(inputCol="kill_reason", outputCol="_label", handleInvalid="skip",
                             stringOrderType="alphabetAsc")

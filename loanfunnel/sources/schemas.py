@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve warehouse tables the funnels read.
+"""Declared schemas of the warehouse tables: the twelve that the funnels read, and two extracts.
 
 Timestamps carry no zone (``timestamp_ntz``); the warehouse records local
 wall-clock times and every duration is computed on those.
@@ -13,6 +13,7 @@ _I = T.IntegerType()
 _S = T.StringType()
 _TS = T.TimestampNTZType()
 _D = T.DateType()
+_DBL = T.DoubleType()
 
 
 def _schema(*cols: tuple[str, T.DataType]) -> T.StructType:
@@ -62,8 +63,22 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# The tables of the funnels; further extracts follow below.
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+SCHEMAS |= {
+    "status_txn_fact": _schema(
+        ("loan_number", _S), ("txn_ts", _TS), ("event_type_id", _I), ("status_id", _I),
+        ("is_deleted", _I), ("is_rolled_back", _I), ("bridge_sk", _I),
+    ),
+    "loan_profile": _schema(
+        ("loan_number", _S), ("captured_ts", _TS), ("credit_score", _I), ("debt_ratio_pct", _I),
+        ("property_value", _I), ("loan_amount", _I), ("quoted_rate_pct", _DBL), ("reserve_months", _I),
+        ("days_to_target_close", _I), ("first_week_contacts", _I), ("is_self_employed", _I),
+        ("property_type", _S),
+    ),
+}
+
 # Dimensions whose row count does not grow with the number of loans; the
 # planner may broadcast them once their measured size is under the limit.
 FIXED_DIMENSIONS = ("milestone_dim", "banker_dim", "team_member_dim", "web_code_dim",

@@ -13,7 +13,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from loanfunnel.sources.schemas import TABLES
+from loanfunnel.sources.schemas import SCHEMAS
 
 
 def data_root() -> str:
@@ -59,7 +59,7 @@ def duck(folder: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

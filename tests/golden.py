@@ -21,7 +21,7 @@ CONFIG = FunnelConfig(
     as_of=AS_OF, start_key=20230401,
     referral_codes=("REF_A", "REF_SUB"), subsegment_codes=("REF_SUB",),
     excluded_codes=("livechat", "PROMO_X"),
-    referral_label="Social Proof Referral", other_label="Non-Social Proof Referral",
+    referral_label="Partner", other_label="Other",
     stage=False)
 
 BANKER, UNKNOWN_BANKER = 500, 999
@@ -96,24 +96,24 @@ GROUPS = {7: "Allocation", 3: "Folder", 112: "Soft credit", 1: "Hard credit", 13
           110: "Withdrawn", 99: "Reason update"}
 
 EXPECTED_ALLOCATION = [
-    (202304, 1, 0, "Social Proof Referral", 2, 2, 1, 1.0),
-    (202304, 1, 1, "Social Proof Referral", 1, 0, 0, 0.0),
-    (202307, 1, 0, "Non-Social Proof Referral", 2, 0, 0, 0.0),
-    (202308, 1, 0, "Non-Social Proof Referral", 1, 0, 0, 0.0),
-    (202310, 1, 0, "Non-Social Proof Referral", 1, 0, 0, 0.0),
-    (202310, 0, 0, "Non-Social Proof Referral", 1, 0, 0, 0.0),
-    (202312, 0, 0, "Non-Social Proof Referral", 1, 0, 1, 0.0),
+    (202304, 1, 0, "Partner", 2, 2, 1, 1.0),
+    (202304, 1, 1, "Partner", 1, 0, 0, 0.0),
+    (202307, 1, 0, "Other", 2, 0, 0, 0.0),
+    (202308, 1, 0, "Other", 1, 0, 0, 0.0),
+    (202310, 1, 0, "Other", 1, 0, 0, 0.0),
+    (202310, 0, 0, "Other", 1, 0, 0, 0.0),
+    (202312, 0, 0, "Other", 1, 0, 1, 0.0),
 ]
 
 EXPECTED_FOLDER = [
-    ("Social Proof Referral", 202304, None, None, 3, 2, 20.25),
-    ("Non-Social Proof Referral", 202306, "Property", "Appraisal", 1, 0, None),
-    ("Non-Social Proof Referral", 202306, None, None, 2, 1, 10.0),
-    ("Non-Social Proof Referral", 202306, "Price", "Fees", 1, 1, 2.25),
-    ("Non-Social Proof Referral", 202307, None, None, 2, 0, None),
-    ("Non-Social Proof Referral", 202308, None, None, 1, 0, None),
-    ("Non-Social Proof Referral", 202309, None, None, 1, 1, 0.000625),
-    ("Non-Social Proof Referral", 202311, None, None, 1, 0, None),
+    ("Partner", 202304, None, None, 3, 2, 20.25),
+    ("Other", 202306, "Property", "Appraisal", 1, 0, None),
+    ("Other", 202306, None, None, 2, 1, 10.0),
+    ("Other", 202306, "Price", "Fees", 1, 1, 2.25),
+    ("Other", 202307, None, None, 2, 0, None),
+    ("Other", 202308, None, None, 1, 0, None),
+    ("Other", 202309, None, None, 1, 1, 0.000625),
+    ("Other", 202311, None, None, 1, 0, None),
 ]
 
 

@@ -17,9 +17,7 @@ from loanfunnel.sources.tables import Sources
 def test_scores_cover_rows_and_rank(spark, sf01, name, label):
     t = Sources.parquet(spark, sf01)
     scored = getattr(propensity, name)(spark, t)
-    detail = allocation.allocation_detail(spark, t)
-    if label == "foldered":
-        detail = allocation.with_foldered(detail, t, DEFAULT)
+    detail = allocation.detail_with_folder(t, DEFAULT)
     recent = detail.where(F.col("month_key").between(propensity.SCORE_FROM,
                                                      propensity.SCORE_UNTIL))
     keys = ["loan_sk", "lead_id", "month_key"]
