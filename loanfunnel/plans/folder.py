@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanfunnel.config import FunnelConfig, resolve
+from loanfunnel.config import EVENT_STATUS_CHANGE, STATUS_DENIED, STATUS_WITHDRAWN, FunnelConfig, resolve
 from loanfunnel.functions.columns import (
     code_segment,
     happened_after,
@@ -294,14 +294,13 @@ def close_survival_curve(spark: SparkSession, source, cfg: FunnelConfig | None =
         (1.0 - surv).alias("close_prob"))
 
 
-# Status changes that count as a loan's status: event type 2 with one of these statuses.
-STATUS_CHANGE_EVENT = 2
-STATUS_CHANGE_STATUSES = (84, 87)
+# Status changes that tell how a loan was lost.
+LOST_STATUSES = (STATUS_WITHDRAWN, STATUS_DENIED)
 
 
 def latest_valid_status(loans: DataFrame, txns: DataFrame, bridge: DataFrame,
-                        event_type: int = STATUS_CHANGE_EVENT,
-                        statuses=STATUS_CHANGE_STATUSES) -> DataFrame:
+                        event_type: int = EVENT_STATUS_CHANGE,
+                        statuses=LOST_STATUSES) -> DataFrame:
     """Each loan's latest valid status change, with its reason when one exists.
 
     ``txns`` holds status transactions (``loan_number, txn_ts, event_type_id,
@@ -328,21 +327,18 @@ def latest_valid_status(loans: DataFrame, txns: DataFrame, bridge: DataFrame,
     return loans.join(best, "loan_number", "left")
 
 
-def latest_valid_status_change(spark: SparkSession, source, txns: DataFrame,
-                               cfg: FunnelConfig | None = None,
-                               event_type: int = STATUS_CHANGE_EVENT,
-                               statuses=STATUS_CHANGE_STATUSES) -> DataFrame:
+def latest_valid_status_change(spark: SparkSession, source, cfg: FunnelConfig | None = None,
+                               statuses=LOST_STATUSES) -> DataFrame:
     """Each folder loan's latest valid status change, with its reason when one exists.
 
     Folder loans are the distinct (loan number, loan version) pairs of the
-    folder cohort; ``txns`` is a status-transaction table as described in
-    ``latest_valid_status``.  Changes are reduced to one row per loan number
+    folder cohort.  Changes are reduced to one row per loan number
     by a partial aggregation before they meet the loans, so a loan with many
     changes never travels whole through one task.
     """
     cfg = resolve(cfg)
     t = Sources.resolve(spark, source)
     loans = folder_cohort(spark, t, cfg).select("loan_number", "loan_sk").distinct()
-    return latest_valid_status(loans, txns, t.reason_bridge, event_type, statuses).select(
+    return latest_valid_status(loans, t.status_txn_fact, t.reason_bridge, cfg.status_change_event, statuses).select(
         "loan_number", "loan_sk", "txn_ts", "status_id", "reason_sk", "reason",
         "subreason_sk", "subreason")

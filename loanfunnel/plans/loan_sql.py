@@ -6,7 +6,12 @@ returns with the standard parameters.
 
 from __future__ import annotations
 
-from loanfunnel.plans.reference_sql import ALLOCATION_CTES, LOAN_STATUS_LATEST_SQL, REASON_EVENTS_EXPANDED_SQL
+from loanfunnel.plans.reference_sql import (
+    ALLOCATION_CTES,
+    FOLDER_COHORT_SQL,
+    LOAN_STATUS_LATEST_SQL,
+    REASON_EVENTS_EXPANDED_SQL,
+)
 
 MILESTONE_REPAIR_SQL = """
 WITH rows AS (
@@ -154,3 +159,18 @@ nearest AS (
 SELECT month_key, count(*) AS referrals, count(distance) AS matched, avg(closed) FILTER (distance IS NOT NULL) AS referral_rate,
        avg(match_rate) AS match_rate, avg(distance) AS mean_distance
 FROM loans LEFT JOIN nearest USING (loan_number) WHERE referral = 1 GROUP BY 1"""
+
+LATEST_VALID_STATUS_CHANGE_SQL = f"""
+WITH loans AS (SELECT DISTINCT loan_number, loan_sk FROM ({FOLDER_COHORT_SQL})),
+valid AS (
+  SELECT t.loan_number, t.txn_ts, t.status_id, b.reason_sk, b.reason, b.subreason_sk, b.subreason
+  FROM status_txn_fact t LEFT JOIN reason_bridge b ON b.bridge_sk = t.bridge_sk
+  WHERE t.event_type_id = 2 AND t.status_id IN (84, 87)
+    AND coalesce(t.is_deleted, 0) = 0 AND coalesce(t.is_rolled_back, 0) = 0),
+best AS (
+  SELECT * FROM valid QUALIFY row_number() OVER (
+    PARTITION BY loan_number
+    ORDER BY txn_ts DESC NULLS LAST, reason_sk NULLS LAST, subreason_sk NULLS LAST, status_id DESC,
+             reason DESC NULLS LAST, subreason DESC NULLS LAST) = 1)
+SELECT l.loan_number, l.loan_sk, b.txn_ts, b.status_id, b.reason_sk, b.reason, b.subreason_sk, b.subreason
+FROM loans l LEFT JOIN best b ON b.loan_number = l.loan_number"""

@@ -100,7 +100,9 @@ def _advance(t: Sources, root: str, upto: dt.datetime | None, kept: dict[str, Da
         new = F.col("load_ts").isNull() | F.col("load_ts").between(ts_literal(since), ts_literal(marks[fact]))
         replace_table(rows.where(new), _kept_path(root, fact, version))
     log_version(t.spark, root, version, **{f"{f}_mark": m.strftime(_TS_FORMAT) for f, m in marks.items()})
-    return t.replace(**{f: _kept_rows(t.spark, root, f) for f in kept}), version
+    # A run for an earlier time doesn't see what later runs took in.
+    seen = F.lit(True) if upto is None else F.col("load_ts").isNull() | (F.col("load_ts") <= ts_literal(upto))
+    return t.replace(**{f: _kept_rows(t.spark, root, f).where(seen) for f in kept}), version
 
 
 def _first_occurrences(t: Sources, groups: tuple[int, ...]) -> DataFrame:
@@ -165,6 +167,40 @@ def folder_report_incremental(spark: SparkSession, source, cfg: FunnelConfig | N
     return refresh_folder_store(spark, t, root, None, cfg)
 
 
+# When the daily store runs, unless told otherwise.
+DAILY_RUNS = (dt.datetime(2026, 10, 1, 8), dt.datetime(2026, 11, 15, 8), dt.datetime(2026, 12, 28, 8))
+
+
+def daily_report_store(spark: SparkSession, source, cfg: FunnelConfig | None = None,
+                       runs: tuple[dt.datetime, ...] = DAILY_RUNS, root: str | None = None) -> DataFrame:
+    """Carry both stored reports through ``runs`` and return what the store held after each.
+
+    A run sees what was loaded or updated by its time, and the dates of its reports move
+    with it.  ``root`` is the long-lived store; without one, a new store is started under the
+    work folder.  Running again with the same times changes nothing.  One row per run,
+    report, month and segment; what only one report counts is null for the other.
+    """
+    cfg = resolve(cfg)
+    t = Sources.resolve(spark, source)
+    root = root or table_path(spark, os.path.join("daily_report_store", uuid.uuid4().hex), cfg)
+    held = []
+    for as_of in runs:
+        run = cfg.with_(as_of=as_of)
+        seen = t.replace(loan_status=t.loan_status.where(F.col("updated_ts") <= ts_literal(as_of)))
+        allocations = refresh_allocation_store(spark, seen, os.path.join(root, "allocation"), as_of, run)
+        folders = refresh_folder_store(spark, seen, os.path.join(root, "folder"), as_of, run)
+        held += [
+            allocations.groupBy(ts_literal(as_of).alias("as_of"), F.lit("allocation").alias("report"), "month_key", "segment").agg(
+                F.sum("allocations").alias("entries"), F.sum("closed").alias("closed"),
+                F.sum(F.when(F.col("is_mature") == 1, F.col("allocations")).otherwise(0)).alias("mature"),
+                F.sum("credited").alias("credited"), F.lit(None).cast("long").alias("with_reason")),
+            folders.groupBy(ts_literal(as_of).alias("as_of"), F.lit("folder").alias("report"), "month_key", "segment").agg(
+                F.sum("folders").alias("entries"), F.sum("converted").alias("closed"),
+                F.lit(None).cast("long").alias("mature"), F.lit(None).cast("long").alias("credited"),
+                F.sum(F.when(F.col("kill_reason").isNotNull(), F.col("folders")).otherwise(0)).alias("with_reason"))]
+    return reduce(DataFrame.unionByName, held)
+
+
 # ---------------------------------------------------------------------------
 # Restatement
 

@@ -89,6 +89,6 @@ def test_folder_loans_latest_change_matches_brute_force(spark, sf001):
     df = spark.createDataFrame(txns, TXN)
     got = {(r.loan_number, r.loan_sk): (r.txn_ts, r.status_id, r.reason_sk, r.reason,
                                          r.subreason_sk, r.subreason)
-           for r in latest_valid_status_change(spark, t, df).collect()}
+           for r in latest_valid_status_change(spark, t.replace(status_txn_fact=df)).collect()}
     assert got == _brute_force(loans, txns, bridge)
     assert sum(v[1] is not None for v in got.values()) > 5
