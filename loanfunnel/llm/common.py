@@ -36,6 +36,14 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_hash(text: Column) -> Column:
     """A hash of a text, the same for null and empty ones."""
     return F.xxhash64(F.coalesce(text, F.lit("")))

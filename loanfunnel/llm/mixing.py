@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanfunnel.llm.common import read_table, running_total, same_text, stage, text_hash, word_count
+from loanfunnel.llm.common import read_table, running_total, same_text, stage, text_hash, unused, word_count
 
 ROWS_PER_BUCKET = 1000
 
@@ -108,7 +108,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     taken = (mix_sources(docs, **options).filter("copies > 0")
              .groupBy(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
              .agg(F.sequence(F.lit(1), F.max("copies")).alias("_copies")))
-    return docs.join(taken, same_text(docs, taken)).withColumn("_copy", F.explode("_copies")).select(*docs.columns)
+    name = unused(docs, "_copy")
+    return docs.join(taken, same_text(docs, taken)).select(
+        *[docs[c] for c in docs.columns], F.explode(taken["_copies"]).alias(name)).drop(name)
 
 
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:

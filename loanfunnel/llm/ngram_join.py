@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanfunnel.llm.common import read_table, running_total, same_text, stage, text_hash
+from loanfunnel.llm.common import read_table, running_total, same_text, stage, text_hash, unused
 from loanfunnel.llm.components import connected_components
 from loanfunnel.llm.shingles import in_parts, mix, shingle_sets
 
@@ -231,6 +231,12 @@ def link_documents(docs: DataFrame, **options) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), "n_links")
 
 
+def text_families(docs: DataFrame, **options) -> DataFrame:
+    """``text_hash`` and ``family`` of each distinct text: texts that links connect have one family."""
+    return link_rows(docs, **options).select(
+        "text_hash", F.coalesce("first.text_hash", "text_hash").alias("family")).dropDuplicates(["text_hash"])
+
+
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """The first document of each group that links connect, and all texts without words.
 
@@ -239,8 +245,9 @@ def one_of_each(docs: DataFrame, **options) -> DataFrame:
     first = link_rows(docs, **options).filter(F.col("first").isNull() | (
         F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     )).select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
+    name = unused(docs, "_text_hash")
     return (docs.join(first, same_text(docs, first), "left_semi")
-            .withColumn("_text_hash", text_hash(F.col("text"))).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash"))
+            .withColumn(name, text_hash(F.col("text"))).dropDuplicates(["doc_id", name]).drop(name))
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:

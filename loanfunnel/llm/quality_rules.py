@@ -32,18 +32,23 @@ def repeated_window_words(words: Column, n: Column) -> Column:
     """How many words lie in 3-word windows that occur twice or more.
 
     Each window becomes one number, its hash above and its position below, so that
-    sorting plain numbers brings equal windows together.  The position takes as few
-    bits as the text needs.
+    sorting plain numbers brings equal windows together.  In long texts positions leave
+    the hash few bits, so windows with equal hashes are compared word by word.
     """
     def positions(low: Column) -> Column:
         packed = F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.xxhash64(
             words[i], words[i + 1], words[i + 2]).bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long")))
 
         def repeated(s: Column) -> Column:
-            def same(x: Column, i: Column) -> Column:
-                return F.coalesce(x.bitwiseXOR(F.get(s, i)) <= low, F.lit(False)) & (
-                    F.coalesce(x.bitwiseXOR(F.get(s, i)) >= 0, F.lit(False)))
-            return F.filter(s, lambda x, i: same(x, i - 1) | same(x, i + 1))
+            def same(x: Column, y: Column) -> Column:
+                apart = x.bitwiseXOR(y)
+                p, q = x.bitwiseAND(low).cast("int"), y.bitwiseAND(low).cast("int")
+                return F.coalesce(apart.between(0, low), F.lit(False)) & (words[p] == words[q]) & (
+                    words[p + 1] == words[q + 1]) & (words[p + 2] == words[q + 2])
+
+            # Another window with the same hash can lie between two equal ones.
+            return F.filter(s, lambda x, i: same(x, F.get(s, i - 1)) | same(x, F.get(s, i + 1)) | same(
+                x, F.get(s, i - 2)) | same(x, F.get(s, i + 2)))
 
         return F.sort_array(F.transform(let(F.sort_array(packed), repeated), lambda x: x.bitwiseAND(low)))
 
@@ -100,15 +105,22 @@ def common_lines(measured: DataFrame, least_documents: int, least_share: float,
 
 def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50,
                     max_repeat_percent: int = 50, least_documents: int = 10,
-                    least_share: float = 0.01, min_left: float = 0.5, many_documents: int = 500) -> DataFrame:
+                    least_share: float = 0.01, min_left: float = 0.5, many_documents: int = 500,
+                    families: DataFrame | None = None) -> DataFrame:
     """The measures of each document, ``base_failed``, ``common_chars`` and ``kept``.
 
+    ``families`` has text_hash and family; texts of one family, such as near copies, then count
+    as one where lines are counted, so that copies can't make their own lines common.
+
     ``common_chars`` counts the characters of lines above the limits; ``common_lines`` has
     their hashes.  A document is kept if it passes the base rules and more than ``min_left``
     of its characters stay.
     """
     measured = stage(text_measures(docs, host).withColumn("row", F.monotonically_increasing_id()), "measures")
-    frequent = stage(common_lines(measured, least_documents, least_share, many_documents), "common-lines")
+    counted = measured
+    if families is not None:
+        counted = measured.join(families, "text_hash", "left").withColumn("text_hash", F.coalesce("family", "text_hash"))
+    frequent = stage(common_lines(counted, least_documents, least_share, many_documents), "common-lines")
     line = F.explode("lines").alias("line")
     removed = (measured.select("row", "host_missing", "host", line)
                .select("row", "host_missing", "host", "line.*")

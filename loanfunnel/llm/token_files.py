@@ -9,6 +9,8 @@ cut into sequences of one length.  A file holds a row per sequence:
 
 Both lists of fixed size lie flat in the file, so a reader can map it to memory and take
 any sequence without parsing or copying.  Null and empty texts consist of the end id.
+Documents without an id come first, in any order, and are read back without one.  Repeated rows are
+documents of their own.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,16 +30,19 @@ from tokenizers import Tokenizer
 
 from loanfunnel.llm.common import new_folder, read_table, stage
 from loanfunnel.llm.files import SharedFolder
+from loanfunnel.llm.shingles import word_hashes
 
 END_ID = 1
 SEQUENCE_LENGTH = 2048
 TOKENS_PER_FILE = 16_000_000
-BYTES_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 2_000_000
 WORDS_KEPT = 1_000_000
+NO_ID = -2**63  # in place of a null, while documents are written
+WORD_AT = re.compile(rb"[^\x20\x09-\x0D]+").match
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words.
+    """Encodes texts word by word and remembers the ids of words, by their 64-bit hashes.
 
     Right for tokenizers that drop white space, as no token then spans two words.
     """
@@ -73,47 +79,52 @@ class WordEncoder:
         return [next(others).ids if ids is None else ids for ids in found]
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        # Where the ids of a word or part of one are: by the hash of the word, and by the part itself.
+        self.words: dict[int, int] = {}
+        self.parts: dict[bytes, int] = {}
         self.ids = np.zeros(0, self.dtype)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, words: list[bytes]) -> None:
-        # "word." has the ids of "word" and of ".", and most words occur with either.
-        cores = [w.rstrip(b".,") if w[-1:] in (b".", b",") else w for w in words]
-        cores = [c if c and (c.isalnum() or c.decode()[-1].isalnum()) else w for c, w in zip(cores, words)]
-        new = list({x for c, w in zip(cores, words) for x in (c, w[len(c):]) if x and x not in self.known})
-        ids_of = dict(zip(new, self._encode_words([x.decode() for x in new])))
+    def _add(self, found: list[list[int]]) -> range:
+        """Keep lists of ids.  Returns their places."""
+        first, lengths = len(self.ends) - 1, np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), self.dtype, int(lengths.sum()))])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        return range(first, first + len(found))
+
+    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
+        # "word." has the ids of "word" and of ".", and most words occur with either.  After other
+        # characters than a plain letter or digit, normalizing can join the mark to the word.
+        cores = [w[:-1] if w[-1:] in (b".", b",") and w[-2:-1].isalnum() else w for w in words]
+        new = list({x for c, w in zip(cores, words) for x in (c, w[len(c):]) if x and x not in self.parts})
+        self.parts.update(zip(new, self._add(self._encode_words([x.decode() for x in new]))))
+        joined = [(h, c, w[len(c):]) for h, c, w in zip(hashes, cores, words) if len(c) < len(w)]
+        self.words.update((h, self.parts[w]) for h, c, w in zip(hashes, cores, words) if len(c) == len(w))
 
         def ids(part: bytes) -> list[int]:
-            if part in ids_of:
-                return ids_of[part]
-            at = self.known[part]
+            at = self.parts[part]
             return self.ids[self.ends[at]:self.ends[at + 1]].tolist()
 
-        whole = dict(ids_of)
-        for core, word in zip(cores, words):
-            if word not in whole:
-                whole[word] = ids(core) + ids(word[len(core):])
-        lengths = np.fromiter(map(len, whole.values()), np.int64, len(whole))
-        first = len(self.known)
-        self.known.update(zip(whole, range(first, first + len(whole))))
-        self.ids = np.concatenate([self.ids, np.fromiter(
-            (i for x in whole.values() for i in x), self.dtype, int(lengths.sum()))])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        self.words.update(zip([h for h, _, _ in joined], self._add([ids(core) + ids(mark) for _, core, mark in joined])))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each."""
-        split = [t.encode().split() for t in texts]
-        words = [w for part in split for w in part]
-        if len(self.known) > WORDS_KEPT:
+        raw = [t.encode() for t in texts]
+        data = b" ".join(raw)
+        starts, hashes = word_hashes(np.frombuffer(data, np.uint8), same_case=False)
+        codes, distinct = pd.factorize(hashes)
+        if len(self.words) > WORDS_KEPT:
             self._forget()
-        if new := set(words).difference(self.known):
-            self._learn(list(new))
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        distinct = distinct.tolist()
+        if new := [k for k, h in enumerate(distinct) if h not in self.words]:
+            first = np.zeros(len(distinct), np.int64)
+            first[codes[::-1]] = starts[::-1]
+            self._learn([distinct[k] for k in new], [WORD_AT(data, at)[0] for at in first[new].tolist()])
+        at = np.fromiter(map(self.words.__getitem__, distinct), np.int64, len(distinct))[codes]
         sizes = self.ends[at + 1] - self.ends[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.ends[at] - ends[:-1], sizes) + np.arange(ends[-1])]
-        return ids, np.diff(ends[np.cumsum([0, *map(len, split)])])
+        return ids, np.diff(ends[np.searchsorted(starts, np.cumsum([0, *(len(r) + 1 for r in raw)]))])
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -166,7 +177,7 @@ class SequenceWriter:
         self.file.write_batch(pa.record_batch([
             pa.FixedSizeListArray.from_arrays(pa.array(ids), self.length),
             pa.FixedSizeListArray.from_arrays(pa.array(np.arange(n) < len(self.ids)), self.length),
-            pa.ListArray.from_arrays(offsets, pa.array(self.docs[:begun])),
+            pa.ListArray.from_arrays(offsets, pa.array(self.docs[:begun], mask=self.docs[:begun] == NO_ID)),
             pa.ListArray.from_arrays(offsets, pa.array(starts % self.length, pa.int32()))], schema=self.schema))
         self.written += n
         self.ids, self.docs, self.starts = self.ids[n:], self.docs[begun:], self.starts[begun:]
@@ -223,7 +234,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = END_ID,
                     size, (size[begin - 1] if begin else 0) + BYTES_AT_ONCE, "right")))
                 part = batch.slice(begin, end - begin)
                 ids, sizes = code.encode([t or "" for t in part.column("text").to_pylist()])
-                doc_ids = part.column("doc_id").to_numpy()
+                doc_ids = part.column("doc_id").fill_null(NO_ID).to_numpy()
                 if file is None:
                     name, sink = folder.create(".arrow")
                     file, first = SequenceWriter(sink, length, code.dtype), int(doc_ids[0])

@@ -2,7 +2,9 @@
 
 Each page is a record with a chunked HTTP response.  A response longer than a segment is
 spread over a first record and continuation records.  Of pages with equal content, the one
-with the largest id is stored and the others are revisit records that point to it.
+with the largest id is stored and the others are revisit records that point to it.  Record
+ids consist of the page's id and a number of its row, so repeated rows are records of their
+own, and a null id stays null.
 
 The reader joins segments by the identifier of their first record, in order of their
 numbers, checks the total length that the last one states, and takes off the chunked
@@ -24,15 +26,21 @@ from pyspark.sql import functions as F
 from loanfunnel.llm.common import new_folder, read_table, stage
 from loanfunnel.llm.files import SharedFolder
 
-SEGMENT_BYTES = 64 * 1024
+SEGMENT_BYTES = 8 * 1024
 CHUNK_BYTES = 16 * 1024
 ARCHIVE_BYTES = 64 * 1024 * 1024
 DATE = "2024-01-01T00:00:00Z"
 HTTP_OK = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 
 
-def record_id(page_id: int, segment: int = 1) -> str:
-    return f"<urn:page:{page_id}>" if segment == 1 else f"<urn:page:{page_id}:segment:{segment}>"
+def record_id(page_id: int | None, row: int, segment: int = 1) -> str:
+    page = "" if page_id is None else page_id
+    return f"<urn:page:{page}:{row}>" if segment == 1 else f"<urn:page:{page}:{row}:{segment}>"
+
+
+def page_of(record: str) -> int | None:
+    page = record.split(":")[2]
+    return int(page) if page else None
 
 
 def digest(payload: bytes) -> str:
@@ -65,14 +73,18 @@ def record(fields: dict[str, object], block: bytes) -> bytes:
     return gzip.compress(f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n", 3)
 
 
-def page_records(page_id: int, url: str | None, payload: bytes, stored_as: int) -> Iterator[bytes]:
-    """The records of a page: a response in one or more segments, or a revisit."""
+def page_records(page_id: int | None, row: int, url: str | None, payload: bytes, stored: dict | None) -> Iterator[bytes]:
+    """The records of a page: a response in one or more segments, or a revisit.
+
+    ``stored`` has page_id and row of the page that holds the payload, if several do.
+    """
     target = None if url is None else "".join(url.split())
-    fields = {"WARC-Record-ID": record_id(page_id), "WARC-Date": DATE, "WARC-Target-URI": target,
+    own_id = record_id(page_id, row)
+    fields = {"WARC-Record-ID": own_id, "WARC-Date": DATE, "WARC-Target-URI": target,
               "Content-Type": "application/http; msgtype=response", "WARC-Payload-Digest": f"sha1:{digest(payload)}"}
-    if stored_as != page_id:
+    if stored is not None and stored["row"] != row:
         profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        yield record({"WARC-Type": "revisit", **fields, "WARC-Refers-To": record_id(stored_as), "WARC-Profile": profile},
+        yield record({"WARC-Type": "revisit", **fields, "WARC-Refers-To": record_id(**stored), "WARC-Profile": profile},
                      HTTP_OK + b"Content-Length: %d\r\n\r\n" % len(payload))
         return
     block = HTTP_OK + b"Transfer-Encoding: chunked\r\n\r\n" + frame(payload)
@@ -81,8 +93,8 @@ def page_records(page_id: int, url: str | None, payload: bytes, stored_as: int)
         return
     count = -(-len(block) // SEGMENT_BYTES)
     for k in range(1, count + 1):
-        own = fields if k == 1 else {"WARC-Record-ID": record_id(page_id, k), "WARC-Date": DATE,
-                                     "WARC-Segment-Origin-ID": record_id(page_id)}
+        own = fields if k == 1 else {"WARC-Record-ID": record_id(page_id, row, k), "WARC-Date": DATE,
+                                     "WARC-Segment-Origin-ID": own_id}
         yield record({"WARC-Type": "response" if k == 1 else "continuation", **own, "WARC-Segment-Number": k,
                       "WARC-Segment-Total-Length": len(block) if k == count else None},
                      block[(k - 1) * SEGMENT_BYTES:k * SEGMENT_BYTES])
@@ -94,20 +106,22 @@ def write_archives(pages: DataFrame, least_revisit_bytes: int = 0) -> tuple[Shar
     Pages shorter than ``least_revisit_bytes`` are all stored themselves.
     """
     folder = SharedFolder(new_folder(pages.sparkSession, "archives"))
-    plain = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    hashed = plain.withColumn("content", F.sha1("html"))
+    html = F.coalesce("html", F.lit(""))
+    # Written out, so that each row keeps its number.
+    hashed = stage(pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id").cast("long"), "url",
+                                html.alias("html"), F.sha1(html).alias("content")), "pages")
     shared = (hashed.filter(F.octet_length("html") >= least_revisit_bytes).groupBy("content")
-              .agg(F.max("page_id").alias("stored_as"), F.count("*").alias("pages")).filter("pages > 1"))
+              .agg(F.max(F.struct("page_id", "row")).alias("stored"), F.count("*").alias("pages")).filter("pages > 1"))
     placed = hashed.join(stage(shared, "repeated-pages"), "content", "left").select(
-        "page_id", "url", "html", F.coalesce("stored_as", "page_id").alias("stored_as"))
+        "page_id", "row", "url", "html", "stored")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sink, size, name = None, 0, ""
         for batch in batches:
-            for page_id, url, html, stored_as in zip(*batch.columns):
+            for page_id, row, url, html, stored in zip(*batch.columns):
                 if sink is None:
                     (name, sink), size = folder.create(".warc.gz"), 0
-                for data in page_records(page_id.as_py(), url.as_py(), html.as_py().encode(), stored_as.as_py()):
+                for data in page_records(page_id.as_py(), row.as_py(), url.as_py(), html.as_py().encode(), stored.as_py()):
                     size += sink.write(data)
                 if size >= ARCHIVE_BYTES:
                     sink.close()
@@ -202,8 +216,8 @@ def describe_pages(records: DataFrame) -> DataFrame:
                     if found != stated:
                         raise ValueError(f"the payload of {origin} doesn't match its digest")
                 target = refers_to.as_py()
-                rows.append({"page_id": int(origin.as_py()[len("<urn:page:"):-1]), "payload_bytes": size, "payload_digest": found,
-                             "record_type": kind.as_py(), "refers_to": target and int(target[len("<urn:page:"):-1])})
+                rows.append({"page_id": page_of(origin.as_py()), "payload_bytes": size, "payload_digest": found,
+                             "record_type": kind.as_py(), "refers_to": target and page_of(target)})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     return records.mapInArrow(

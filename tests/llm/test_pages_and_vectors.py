@@ -22,6 +22,18 @@ def test_archives_round_trip(spark):
     assert {i: r.refers_to for i, r in found.items()} == {0: 1, 1: None, 2: 3, 3: None, 4: None, 5: None}
 
 
+def test_repeated_pages_and_missing_ids_are_archived(spark):
+    long = "".join(chr(97 + i * i % 26) for i in range(200_000))
+    rows = [(7, "http://x/", long), (7, "http://x/", long), (None, None, long), (None, None, None), (8, "u", "short")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = warc.describe_pages(warc.join_segments(warc.read_records(*warc.write_archives(pages)))).collect()
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in found if r.refers_to is None) == [
+        (0, 0, "response", None), (7, 200_000, "response", None), (8, 5, "response", None)]
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in found if r.refers_to is not None) == [
+        (0, 200_000, "revisit", 7), (7, 200_000, "revisit", 7)]
+    assert warc.describe_pages(warc.join_segments(warc.read_records(*warc.write_archives(pages.limit(0))))).isEmpty()
+
+
 def test_a_missing_segment_is_an_error(spark):
     pages = spark.createDataFrame([(1, None, "a" * 200_000)], "page_id long, url string, html string")
     records = warc.read_records(*warc.write_archives(pages))
