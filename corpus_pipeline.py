@@ -13,8 +13,12 @@ from loanfunnel.llm.common import read_table, stage
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return quality_rules.good_documents(docs)
+    """Drop documents that the quality rules reject.
+
+    Near copies count as one text where lines are counted, else a large group of them would
+    make its own lines common and be lost whole.
+    """
+    return quality_rules.good_documents(docs, families=ngram_join.text_families(docs, words=5, percent=80))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
