@@ -37,6 +37,7 @@ from loanfunnel.sources.sinks import read_if_exists
 from loanfunnel.sources.tables import Sources
 
 LATE_AFTER_DAYS = 7
+CREDIT_WITHIN_DAYS = 7
 _DAY_MICROS = 86_400_000_000
 
 
@@ -66,84 +67,14 @@ def keyed_changes(root: str):
     return apply
 
 
-def _snapshots(root: str) -> str:
-    return root.rstrip("/") + ".snapshots"
-
-
-def latest_snapshot(spark: SparkSession, root: str) -> int | None:
-    """The newest batch folded into a snapshot of the keyed table at ``root``, if any."""
-    log = read_if_exists(spark, os.path.join(_snapshots(root), "log"))
-    if log is None:
-        return None
-    return log.agg(F.max("upto")).first()[0]
-
-
-def _newest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
-    cols = [c for c in changes.columns if c not in (*keys, "_batch")]
-    newest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols, F.col("_batch").cast("long").alias("_batch")),
-                 F.col("_batch")).alias("_row"))
-    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols], "_row._batch")
-
-
-def _change_rows(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame | None:
-    """The newest snapshot and the change sets after it (up to ``upto`` when given).
-
-    Change sets older than the snapshot are pruned by their ``_batch``
-    partition, so a read costs the snapshot plus the recent micro-batches.
-    """
-    changes = read_if_exists(spark, root)
-    snap = latest_snapshot(spark, root)
-    parts = []
-    if snap is not None:
-        parts.append(spark.read.parquet(os.path.join(_snapshots(root), f"upto={snap}")))
-        if changes is not None:
-            changes = changes.where(F.col("_batch") > snap)
-    if changes is not None:
-        if upto is not None:
-            changes = changes.where(F.col("_batch") <= upto)
-        parts.append(changes.withColumn("_batch", F.col("_batch").cast("long")))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def read_keyed(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
-    """The current rows of a keyed table written by ``keyed_changes``: per key, the
-    row of its newest change set (a partial aggregation per key), starting
-    from the newest snapshot written by ``compact_keyed`` when there is one."""
-    rows = _change_rows(spark, root)
-    if rows is None:
-        return None
-    return _newest_rows(rows, keys).drop("_batch")
-
-
-def compact_keyed(spark: SparkSession, root: str, keys: list[str]) -> int | None:
-    """Fold the keyed table at ``root`` into a snapshot of its current rows.
-
-    The snapshot holds the newest row per key up to the newest change set and
-    is recorded in a snapshot log only after it is fully written, so a
-    stopped compaction leaves reads on the previous snapshot.  Later reads
-    start from it and skip the change sets it covers; those stay on storage
-    for the table's retention policy to remove.  Run it between stream runs
-    (a scheduled ``availableNow`` job), not while a micro-batch may be
-    re-executed.  Returns the newest folded batch, or None when there is
-    nothing to fold.
-    """
+    """The current rows of a keyed table written by ``keyed_changes``: per key, the row of its newest change set."""
     changes = read_if_exists(spark, root)
     if changes is None:
         return None
-    upto = changes.agg(F.max("_batch")).first()[0]
-    if upto is None or upto == latest_snapshot(spark, root):
-        return upto
-    current = _newest_rows(_change_rows(spark, root, upto), keys)
-    current.write.mode("overwrite").parquet(os.path.join(_snapshots(root), f"upto={upto}"))
-    (spark.createDataFrame([(int(upto),)], "upto long")
-     .write.mode("append").parquet(os.path.join(_snapshots(root), "log")))
-    return upto
+    values = [c for c in changes.columns if c not in (*keys, "_batch")]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
+    return newest.select(*keys, "_row.*")
 
 
 def run(query_writer, checkpoint: str) -> StreamingQuery:
@@ -258,6 +189,44 @@ def start_event_lateness(events: DataFrame, sink: str, checkpoint: str) -> Strea
                .foreachBatch(keyed_changes(sink)), checkpoint)
 
 
+def credit_pull_times(events: DataFrame, t: Sources, cfg: FunnelConfig | None = None) -> DataFrame:
+    """Per loan number, over all its versions: first allocation and its banker, first credit pull and last load.
+
+    Rows of unnumbered loans and of other milestones only tell how far the fact is loaded; they
+    form the loan null.
+    """
+    cfg = resolve(cfg)
+    allocation, credit = cfg.allocation_groups, cfg.credit_groups
+    versions = t.loan_dim.where(F.col("loan_number").isNotNull()).select("loan_sk", "loan_number")
+    rows = events.join(milestones_in(t, allocation + credit).select("milestone_sk", "group_id"), "milestone_sk", "left").join(
+        versions, "loan_sk", "left")
+    first = F.min(F.when(F.col("group_id").isin(list(allocation)) & F.col("event_ts").isNotNull(), F.struct(
+        "event_ts", F.col("banker_key").isNull().alias("unowned"), "banker_key")))
+    return rows.groupBy(F.when(F.col("group_id").isNotNull(), F.col("loan_number")).alias("loan_number")).agg(
+        first.alias("first"), F.min(F.when(F.col("group_id").isin(list(credit)), F.col("event_ts"))).alias("credited_ts"),
+        F.max("load_ts").alias("loaded_ts"))
+
+
+def start_overdue_credit_pulls(events: DataFrame, t: Sources, sink: str, checkpoint: str,
+                               cfg: FunnelConfig | None = None) -> StreamingQuery:
+    """Keep each loan's first allocation and credit pull; read the loans to follow up with ``read_overdue``."""
+    return run(credit_pull_times(events, t, cfg).writeStream.outputMode("update")
+               .foreachBatch(keyed_changes(sink)), checkpoint)
+
+
+def read_overdue(spark: SparkSession, sink: str, days: int = CREDIT_WITHIN_DAYS) -> DataFrame:
+    """Loans whose credit pull was due by the last load and didn't come in time.
+
+    A pull that arrives late takes its loan off the list, an earlier allocation can add one.
+    """
+    loans = read_keyed(spark, sink, ["loan_number"])
+    loaded = loans.agg(F.max("loaded_ts").alias("upto"))
+    due = F.col("allocated_ts") + F.make_dt_interval(F.lit(days))
+    return loans.where("loan_number IS NOT NULL").select(
+        "loan_number", F.col("first.event_ts").alias("allocated_ts"), "credited_ts", F.col("first.banker_key").alias("banker_key")
+    ).where((due <= loaded.scalar()) & (F.col("credited_ts").isNull() | (F.col("credited_ts") > due)))
+
+
 def sink_paths(root: str, name: str) -> tuple[str, str]:
     """(sink, checkpoint) folders of a job under ``root``."""
     return os.path.join(root, name, "table"), os.path.join(root, name, "checkpoint")

@@ -21,71 +21,3 @@ def test_newest_change_per_key_and_rerun_replaces(spark, tmp_path):
 
 def test_missing_table_reads_as_none(spark, tmp_path):
     assert read_keyed(spark, str(tmp_path / "nothing"), ["k"]) is None
-
-
-def test_compaction_keeps_rows_and_later_batches_win(spark, tmp_path):
-    from loanfunnel.streaming.jobs import compact_keyed, latest_snapshot
-
-    root = str(tmp_path / "reasons")
-    write = keyed_changes(root)
-    schema = "loan_sk bigint, reason string, day int"
-    # Made-up latest reasons as micro-batches would publish them, with a null reason.
-    write(spark.createDataFrame([(1, "Price", 1), (2, None, 1)], schema), 0)
-    write(spark.createDataFrame([(1, "Rate", 2)], schema), 1)
-    before = sorted(tuple(r) for r in read_keyed(spark, root, ["loan_sk"]).collect())
-    assert compact_keyed(spark, root, ["loan_sk"]) == 1
-    assert latest_snapshot(spark, root) == 1
-    assert sorted(tuple(r) for r in read_keyed(spark, root, ["loan_sk"]).collect()) == before
-    # Compacting again with nothing new changes nothing.
-    assert compact_keyed(spark, root, ["loan_sk"]) == 1
-    write(spark.createDataFrame([(2, "Fees", 3), (3, "Term", 3)], schema), 2)
-    write(spark.createDataFrame([(1, "Cash", 4)], schema), 3)
-    assert compact_keyed(spark, root, ["loan_sk"]) == 3
-    write(spark.createDataFrame([(3, "Other", 5)], schema), 4)
-    got = sorted(tuple(r) for r in read_keyed(spark, root, ["loan_sk"]).collect())
-    assert got == [(1, "Cash", 4), (2, "Fees", 3), (3, "Other", 5)]
-
-
-def test_read_after_compaction_skips_covered_change_sets(spark, tmp_path):
-    from loanfunnel.streaming.jobs import compact_keyed
-
-    root = str(tmp_path / "counts")
-    write = keyed_changes(root)
-    schema = "month_key int, allocations bigint"
-    # Made-up running counts.
-    for b in range(4):
-        write(spark.createDataFrame([(202401, b + 1)], schema), b)
-    compact_keyed(spark, root, ["month_key"])
-    write(spark.createDataFrame([(202402, 7)], schema), 4)
-    df = read_keyed(spark, root, ["month_key"])
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(_batch" in plan and "(_batch#" in plan
-    assert sorted(tuple(r) for r in df.collect()) == [(202401, 4), (202402, 7)]
-
-
-def test_stopped_compaction_leaves_reads_on_the_previous_snapshot(spark, tmp_path):
-    from loanfunnel.streaming.jobs import compact_keyed
-
-    root = str(tmp_path / "counts")
-    write = keyed_changes(root)
-    schema = "month_key int, allocations bigint"
-    # Made-up running counts.
-    write(spark.createDataFrame([(202401, 1)], schema), 0)
-    compact_keyed(spark, root, ["month_key"])
-    write(spark.createDataFrame([(202401, 2)], schema), 1)
-    # A compaction stopped after writing its snapshot but before logging it:
-    # a made-up snapshot with wrong rows that no read may use.
-    (spark.createDataFrame([(202401, 99, 1)], "month_key int, allocations bigint, _batch long")
-     .write.parquet(root + ".snapshots/upto=1"))
-    assert [tuple(r) for r in read_keyed(spark, root, ["month_key"]).collect()] == [(202401, 2)]
-    assert compact_keyed(spark, root, ["month_key"]) == 1
-    assert [tuple(r) for r in read_keyed(spark, root, ["month_key"]).collect()] == [(202401, 2)]
-
-
-def test_compacting_a_missing_table_does_nothing(spark, tmp_path):
-    from loanfunnel.streaming.jobs import compact_keyed, latest_snapshot
-
-    root = str(tmp_path / "never_written")
-    assert compact_keyed(spark, root, ["k"]) is None
-    assert latest_snapshot(spark, root) is None
-    assert read_keyed(spark, root, ["k"]) is None
