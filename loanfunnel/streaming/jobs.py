@@ -10,8 +10,7 @@ folder:
   written per micro-batch as a change set of the updated keys only, and read
   back as the newest row per key, so a micro-batch costs its own rows, not a
   rewrite of the whole table, and a re-executed micro-batch replaces its own
-  change set; ``compact_keyed`` folds the change sets into a snapshot between
-  runs so reads of a long-lived table start from it;
+  change set;
 * the de-duplicated event stream is appended through Spark's file sink,
   whose log makes each micro-batch's files visible exactly once.
 
