@@ -57,12 +57,7 @@ def test_top_n_uses_group_limit(spark, sf001, fn):
 
 
 def test_status_change_plan_reduces_before_the_loan_join(spark, sf001):
-    # Made-up status rows; only the plan shape is checked.
-    txns = spark.createDataFrame(
-        [("L1", None, 2, 84, 0, 0, 1)],
-        "loan_number string, txn_ts timestamp_ntz, event_type_id int, status_id int, "
-        "is_deleted int, is_rolled_back int, bridge_sk int")
-    plan = _plan(folder.latest_valid_status_change(spark, sf001, txns, NO_STAGE))
+    plan = _plan(folder.latest_valid_status_change(spark, sf001, NO_STAGE))
     for word in FORBIDDEN:
         assert word not in plan, word
     join = plan.index("LeftOuter")
