@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from loanfunnel.llm.common import stage
 
+PARTS = 64  # that the edges of one node are dealt into
+
 
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:
-    """Each edge from a node ``a`` with ``low``, the smallest of the node and its neighbours."""
-    low = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-    return edges.join(low, "a")
+    """Each edge from a node ``a`` with ``low``, the smallest of the node and its neighbours.
+
+    The edges of a node are dealt into parts, so a node with very many is spread over tasks.
+    """
+    parted = edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    parts = parted.groupBy("a", "part").agg(F.min("b").alias("low"))
+    least = parts.groupBy("a").agg(F.least("a", F.min("low")).alias("low"), F.collect_list("part").alias("parts"))
+    return parted.join(least.select("a", "low", F.explode("parts").alias("part")), ["a", "part"]).drop("part")
 
 
 def _all_stars(edges: DataFrame) -> bool:

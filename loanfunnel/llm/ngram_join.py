@@ -5,8 +5,8 @@
    differ in at most d shingles, so of d + 1 segments one is equal in both.  Documents
    that share a segment, or are joined by others that do, form a family.  d depends on the
    sizes, so segments are cut for bands of sizes.
-3. A family is sorted by set size and laid out in tiles of bounded size; only tiles with
-   sizes that can reach the threshold meet.  Hashed bitmaps bound the overlap of each pair
+3. A family is sorted by set size and laid out in tiles with a bounded number of sets and
+   of shingles; only tiles with sizes that can reach the threshold meet.  Hashed bitmaps bound the overlap of each pair
    from above, and every pair that can still pass is decided by intersecting the sets.
 
 Of large sets only the first ``MOST_SEGMENTS`` segments are used.  A pair at the very
@@ -33,6 +33,7 @@ from loanfunnel.llm.shingles import in_parts, mix, shingle_sets
 MOST_SEGMENTS = 40
 FEW_SEGMENTS = 20
 TILE = 1024
+SHINGLES_PER_PLACE = 2000  # a larger set takes several of a tile's places
 BITS = 1024
 BYTES_AT_ONCE = 2_000_000
 
@@ -97,8 +98,11 @@ def sketch_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def lay_out_tiles(families: DataFrame, percent: int) -> DataFrame:
     """Place each set (id, component, n_shingles and more) in every pair of tiles where it is compared."""
-    placed = running_total(families.withColumn("one", F.lit(1)), ["component"], "n_shingles", ["id"], "one", "place")
-    placed = placed.withColumn("own", F.floor((F.col("place") - 1) / TILE)).drop("one", "place")
+    # Sets of one size are numbered in parts, as a family may have very many.
+    sized = (families.withColumn("places", F.floor(F.col("n_shingles") / SHINGLES_PER_PLACE) + 1)
+             .withColumn("order", F.col("n_shingles") * 64 + F.pmod(F.xxhash64("id"), F.lit(64))))
+    placed = running_total(sized, ["component"], "order", ["id"], "places", "place")
+    placed = placed.withColumn("own", F.floor((F.col("place") - 1) / TILE)).drop("places", "order", "place")
     tiles = placed.groupBy("component", F.col("own").alias("tile")).agg(
         F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     other = tiles.select("component", F.col("tile").alias("other"), F.col("least").alias("other_least"))

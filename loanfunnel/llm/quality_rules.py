@@ -14,6 +14,8 @@ its own.  Repeated rows are judged one by one, all alike.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,37 +92,46 @@ def text_measures(docs: DataFrame, host: str) -> DataFrame:
                     F.transform("lines", hashed).alias("lines")))
 
 
-def common_lines(measured: DataFrame, least_documents: int, least_share: float, many_documents: int) -> DataFrame:
+HOST = ["host_missing", "host"]
+
+
+def lines_above_limits(held: DataFrame, texts: DataFrame, least_documents: int, least_share: float,
+                       many_documents: int) -> DataFrame:
     """Lines held by more distinct texts of a host than ``least_documents`` and ``least_share`` of them.
 
-    More than ``many_documents`` texts suffice however many the host has.
+    ``held`` has a row for each line of each text, ``texts`` the number of distinct texts of each
+    host.  More than ``many_documents`` holders suffice however many texts the host has.
     """
-    keys = ["host_missing", "host"]
-    texts = measured.groupBy(*keys).agg(F.count_distinct("text_hash").alias("texts"))
-    lines = measured.select(*keys, "text_hash", F.explode("lines.hash").alias("hash"))
-    return (lines.groupBy(*keys, "hash").agg(F.count_distinct("text_hash").alias("holders"))
-            .filter(F.col("holders") > least_documents).join(texts, keys)
-            .filter((F.col("holders") > least_share * F.col("texts")) | (F.col("holders") > many_documents)).select(*keys, "hash"))
+    return (held.groupBy(*HOST, "hash").agg(F.count_distinct("text_hash").alias("holders"))
+            .filter(F.col("holders") > least_documents).join(texts, HOST)
+            .filter((F.col("holders") > least_share * F.col("texts")) | (F.col("holders") > many_documents)).select(*HOST, "hash"))
 
 
 def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 50,
                     max_repeat_percent: int = 50, least_documents: int = 10,
                     least_share: float = 0.01, min_left: float = 0.5, many_documents: int = 500,
-                    families: DataFrame | None = None) -> DataFrame:
+                    families: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The measures of each document, ``base_failed``, ``common_chars`` and ``kept``.
 
-    ``families`` has text_hash and family; texts of one family, such as near copies, then count
-    as one where lines are counted, so that copies can't make their own lines common.
+    ``families`` takes documents and returns text_hash and family of their texts.  The holders of
+    one family, such as near copies, then count as one, so that copies can't make their own lines
+    common.  It is asked only about texts with a line above the limits, as no other can change.
 
     ``common_chars`` counts the characters of lines above the limits; ``common_lines`` has
     their hashes.  A document is kept if it passes the base rules and more than ``min_left``
     of its characters stay.
     """
     measured = stage(text_measures(docs, host).withColumn("row", F.monotonically_increasing_id()), "measures")
-    counted = measured
+    limits = {"least_documents": least_documents, "least_share": least_share, "many_documents": many_documents}
+    texts = measured.groupBy(*HOST).agg(F.count_distinct("text_hash").alias("texts"))
+    held = measured.select(*HOST, "text_hash", F.explode("lines.hash").alias("hash"))
+    frequent = stage(lines_above_limits(held, texts, **limits), "common-lines")
     if families is not None:
-        counted = measured.join(families, "text_hash", "left").withColumn("text_hash", F.coalesce("family", "text_hash"))
-    frequent = stage(common_lines(counted, least_documents, least_share, many_documents), "common-lines")
+        held = stage(held.join(frequent, [*HOST, "hash"]).distinct(), "holders")
+        holders = held.select(F.col("text_hash").alias("_text_hash")).distinct()
+        family = families(docs.join(holders, text_hash(docs["text"]) == holders["_text_hash"], "left_semi"))
+        one_each = held.join(family, "text_hash", "left").withColumn("text_hash", F.coalesce("family", "text_hash"))
+        frequent = stage(lines_above_limits(one_each, texts, **limits), "common-lines")
     line = F.explode("lines").alias("line")
     removed = (measured.select("row", "host_missing", "host", line)
                .select("row", "host_missing", "host", "line.*")

@@ -7,8 +7,9 @@ how far the pivots are out of place, to every vector.  The closest by that measu
 reranked by the exact inner product.
 
 Vectors are dealt into blocks of bounded size, each with its own inverted file, and each
-block of queries meets each block of vectors.  Of equal vectors only as many copies as can
-be in a result, those with the smallest ids, are searched.
+block of queries meets each block of vectors.  The larger a block, the smaller the part of it
+that is reranked.  Of equal vectors only as many copies as can be in a result, those with the
+smallest ids, are searched.  Repeated rows are equal vectors.
 
 Vectors that are null, zero or of a length other than the most common one, or that hold null,
 NaN or infinite components, take no part.
@@ -27,9 +28,9 @@ from loanfunnel.llm.common import read_table, stage
 
 PIVOTS = 256
 PLACES = 64
-VECTORS_PER_BLOCK = 32_768
-QUERIES_PER_BLOCK = 512
-RERANKED = 4096  # of each block; at the sizes measured this finds over 0.9 of the true neighbours
+VECTORS_PER_BLOCK = 16_384
+QUERIES_PER_BLOCK = 2048
+RERANKED = 4.0  # times n^(2/3) of a block's n vectors; finds over 0.9 of the true neighbours at any size measured
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ class PermutationIndex:
     def nearest_pivots(self, vectors: np.ndarray) -> np.ndarray:
         return np.argsort(-(vectors @ self.pivots.T), axis=1, kind="stable")[:, :self.places]
 
-    def candidates(self, order: np.ndarray, count: int) -> np.ndarray:
+    def candidates(self, order: np.ndarray, count: float) -> np.ndarray:
         """The vectors with the least footrule distance to a query's pivots; ties by position.
 
         A pivot absent from a list counts as next after its end.  Each shared pivot then
@@ -69,12 +70,15 @@ class PermutationIndex:
             part = slice(self.begin[pivot], self.begin[pivot + 1])
             shared[self.posted[part]] += self.places - np.maximum(self.place[part], place)
         rank = np.arange(len(shared)) - shared * len(shared)
-        return np.argpartition(rank, count)[:count]
+        return np.argpartition(rank, int(count))[:int(count)]
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, n_nearest: int = 20,
-                    reranked: int = RERANKED) -> DataFrame:
-    """query_id, rank from 1, vec_id and score of the nearest vectors to each query but itself."""
+                    reranked: float = RERANKED) -> DataFrame:
+    """query_id, rank from 1, vec_id and score of the nearest vectors to each query but itself.
+
+    ``reranked`` times n^(2/3) vectors of each block of n are compared exactly; with infinity all are.
+    """
     usable = stage(usable_vectors(vectors), "vectors")
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     searched = stage(usable.withColumn("copy", copy).filter(F.col("copy") <= n_nearest + 1).drop("copy"), "distinct-vectors")
@@ -90,9 +94,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, n_nearest: int = 20,
             block = block.sort_values("vec_id")
             ids = block["vec_id"].to_numpy()
             index = PermutationIndex(np.stack(block["embedding"]).astype(np.float64), pivots)
+            count = max(2 * n_nearest, reranked * len(block) ** (2 / 3))
             points = np.stack(asked["embedding"]).astype(np.float64)
             for query_id, point, order in zip(asked["vec_id"], points, index.nearest_pivots(points)):
-                near = index.candidates(order, reranked)
+                near = index.candidates(order, count)
                 near = near[ids[near] != query_id]
                 scores = index.vectors[near] @ point
                 best = np.lexsort((ids[near], -scores))[:n_nearest]

@@ -84,3 +84,24 @@ def test_vector_search_recall_and_odd_vectors(spark):
         scores[query] = -np.inf
         hits += len(set(np.lexsort((np.arange(9000), -scores))[:20]) & set(near.vec_id))
     assert hits >= 0.9 * len(found)
+
+
+def test_small_tables_are_searched_by_the_index_and_ranked_exactly(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(2000, 64))
+    points[7] = points[5] = points[3]
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(vectors, F.col("vec_id").isin(3, *range(0, 2000, 40))).toPandas()
+    exact = vector_search.nearest_vectors(vectors, F.col("vec_id").isin(3, *range(0, 2000, 40)), reranked=float("inf")).toPandas()
+    for query, near in exact.groupby("query_id"):
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        near = near.sort_values("rank")
+        assert near["rank"].tolist() == list(range(1, 21))
+        assert near.vec_id.tolist() == np.lexsort((np.arange(2000), -scores))[:20].tolist()
+        assert np.allclose(near.score, scores[near.vec_id])
+    assert exact[exact.query_id == 3].sort_values("rank").vec_id.tolist()[:2] == [5, 7]
+    both = found.merge(exact, on=["query_id", "vec_id"])
+    assert 0.9 * len(exact) <= len(both) < len(exact)
+    assert vector_search.nearest_vectors(vectors.limit(0), F.col("vec_id") == 0).isEmpty()
