@@ -18,7 +18,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Near copies count as one text where lines are counted, else a large group of them would
     make its own lines common and be lost whole.
     """
-    return quality_rules.good_documents(docs, families=ngram_join.text_families(docs, words=5, percent=80))
+    return quality_rules.good_documents(
+        docs, families=lambda holders: ngram_join.text_families(holders, words=5, percent=80))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
