@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanfunnel.llm.common import read_table, running_total, same_text, stage, text_hash, unused
@@ -99,10 +99,15 @@ def sketch_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def lay_out_tiles(families: DataFrame, percent: int) -> DataFrame:
     """Place each set (id, component, n_shingles and more) in every pair of tiles where it is compared."""
     # Sets of one size are numbered in parts, as a family may have very many.
+    size = ["component", "n_shingles"]
     sized = (families.withColumn("places", F.floor(F.col("n_shingles") / SHINGLES_PER_PLACE) + 1)
-             .withColumn("order", F.col("n_shingles") * 64 + F.pmod(F.xxhash64("id"), F.lit(64))))
-    placed = running_total(sized, ["component"], "order", ["id"], "places", "place")
-    placed = placed.withColumn("own", F.floor((F.col("place") - 1) / TILE)).drop("places", "order", "place")
+             .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(64))))
+    smaller = Window.partitionBy("component").orderBy("n_shingles").rowsBetween(Window.unboundedPreceding, -1)
+    before = (sized.groupBy(*size).agg(F.sum("places").alias("sum"))
+              .select(*size, F.coalesce(F.sum("sum").over(smaller), F.lit(0)).alias("before")))
+    placed = running_total(sized, size, "part", ["id"], "places", "place").join(before, size)
+    placed = (placed.withColumn("own", F.floor((F.col("before") + F.col("place") - 1) / TILE))
+              .drop("places", "part", "place", "before"))
     tiles = placed.groupBy("component", F.col("own").alias("tile")).agg(
         F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     other = tiles.select("component", F.col("tile").alias("other"), F.col("least").alias("other_least"))
