@@ -3,14 +3,18 @@
 1. Documents with equal sets are one from here on.
 2. Each set is cut into segments by the value of its hashes.  Two sets above the threshold
    differ in at most d shingles, so of d + 1 segments one is equal in both.  Documents
-   that share a segment, or are joined by others that do, form a family.  d depends on the
-   sizes, so segments are cut for bands of sizes.
-3. A family is sorted by set size and laid out in tiles with a bounded number of sets and
+   that share a segment are candidates.  d depends on the sizes, so segments are cut for
+   bands of sizes.
+3. Many documents share a segment only because they hold a common line.  A sample of each
+   set's shingles tells such candidates apart; the others, or those joined by others, form
+   a family.
+4. A family is sorted by set size and laid out in tiles with a bounded number of sets and
    of shingles; only tiles with sizes that can reach the threshold meet.  Hashed bitmaps bound the overlap of each pair
    from above, and every pair that can still pass is decided by intersecting the sets.
 
 Of large sets only the first ``MOST_SEGMENTS`` segments are used.  A pair at the very
-threshold is then missed with a chance of 1 in 10^8, a closer pair with less.
+threshold is then missed with a chance of 1 in 10^8, a closer pair with less.  The samples
+add a chance of less than 1 in 10^9.
 
 Null texts and texts without words link with nothing.  Repeated rows are equal documents.
 Rows that share an id or have none are compared by their own texts.
@@ -23,10 +27,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanfunnel.llm.common import read_table, running_total, same_text, stage, text_hash, unused
+from loanfunnel.llm.common import read_table, running_total, stage, text_hash, unused
 from loanfunnel.llm.components import connected_components
 from loanfunnel.llm.shingles import in_parts, mix, shingle_sets
 
@@ -36,6 +40,10 @@ TILE = 1024
 SHINGLES_PER_PLACE = 2000  # a larger set takes several of a tile's places
 BITS = 1024
 BYTES_AT_ONCE = 2_000_000
+SAMPLE = 64  # shingles
+SAMPLE_BITS = 512
+PAIRS_AT_ONCE = 250_000
+MOST_CANDIDATES = 20_000  # that share a segment and are told apart; more form one family
 
 
 class SegmentKeys:
@@ -72,10 +80,17 @@ class SegmentKeys:
         return keys
 
 
+def sample_bits(s: np.ndarray) -> bytes:
+    """The smallest shingles of a sorted set, hashed to a bitmap."""
+    bits = np.zeros(SAMPLE_BITS, np.uint8)
+    bits[(s[:SAMPLE] % np.uint64(SAMPLE_BITS)).astype(np.int64)] = 1
+    return np.packbits(bits).tobytes()
+
+
 def sketch_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, text_hash, n_shingles, two hashes of the set, and its keys."""
+    """doc_id, text_hash, n_shingles, two hashes of the set, its sample, and its keys."""
     schema = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "n_shingles": pa.int64(), "hash_a": pa.int64(), "hash_b": pa.int64(),
-                        "keys": pa.list_(pa.int64())})
+                        "sample": pa.binary(), "keys": pa.list_(pa.int64())})
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = SegmentKeys(percent)
@@ -87,13 +102,82 @@ def sketch_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 columns = [part.column("doc_id"), part.column("text_hash"), pa.array(map(len, sets), pa.int64())]
                 for salt in (1, 2):
                     columns.append(pa.array(np.array([mix(s + np.uint64(salt)).sum() for s in sets], np.uint64).view(np.int64)))
+                columns.append(pa.array([sample_bits(s) for s in sets], pa.binary()))
                 found = [keys.of(s).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
                 offsets = np.cumsum([0, *map(len, found)])
                 columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found))))
                 yield pa.record_batch(columns, schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text", text_hash(F.col("text")).alias("text_hash")).mapInArrow(
-        sketch, "doc_id long, text_hash long, n_shingles long, hash_a long, hash_b long, keys array<long>")
+        sketch, "doc_id long, text_hash long, n_shingles long, hash_a long, hash_b long, sample binary, keys array<long>")
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Cut sorted rows anew, so that those with one value of ``column`` stay together."""
+    held = []
+    for batch in batches:
+        values = batch.column(column).to_numpy()
+        cut = int(np.searchsorted(values, values[-1])) if len(values) else 0
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def join_candidates(keys: np.ndarray, sizes: np.ndarray, samples: np.ndarray, percent: int) -> np.ndarray:
+    """For each row the first one that it may be linked with, directly or by others with its key.
+
+    ``keys`` is sorted.  Of the samples of linked sets, at least ``percent`` is expected in
+    both; half of that is asked for, or all where a sample is the whole set.
+    """
+    ends = np.searchsorted(keys, keys, "right")
+    starts = np.searchsorted(keys, keys)
+    rows = np.arange(len(keys))
+    many = ends - starts > MOST_CANDIDATES
+    low = np.where(many, starts, rows)
+    later = np.where(many, 0, ends - rows - 1)
+    # Shingles of a sample that share a bit with another one.
+    hidden = np.minimum(sizes, SAMPLE) - np.bitwise_count(samples).sum(1, dtype=np.int64)
+    for begin, end in in_parts(later, PAIRS_AT_ONCE):
+        n = later[begin:end]
+        a = np.repeat(rows[begin:end], n)
+        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n)
+        small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
+        may = (low[a] != low[b]) & (small * 100 >= large * percent)
+        a, b, large = a[may], b[may], large[may]
+        common = np.bitwise_count(samples[a] & samples[b]).sum(1, dtype=np.int64) + np.minimum(hidden[a], hidden[b])
+        alike = common * 100 >= np.where(large <= SAMPLE, large * percent, SAMPLE * percent // 2)
+        a, b = low[a[alike]], low[b[alike]]
+        if len(a):
+            first = rows.copy()
+            while (first[a] != first[b]).any():
+                least = np.minimum(first[a], first[b])
+                np.minimum.at(first, a, least)
+                np.minimum.at(first, b, least)
+            low = first[low]
+    return low
+
+
+def candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
+    """Edges ``a``, ``b`` that join all sets which may be linked; ``sets`` has id, n_shingles, sample and keys."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "key"):
+            key, ids, sizes = (rows.column(c).to_numpy() for c in ("key", "id", "n_shingles"))
+            samples = np.frombuffer(b"".join(rows.column("sample").to_pylist()), np.uint64).reshape(len(ids), -1)
+            low = join_candidates(key, sizes, samples, percent)
+            joined = low != np.arange(len(low))
+            yield pa.record_batch({"a": ids[joined], "b": ids[low[joined]]})
+
+    # With the filter that the join needs, both uses of the keys share one shuffle.
+    meeting = sets.select("id", F.explode("keys").alias("key")).filter("key IS NOT NULL").repartition("key")
+    shared = meeting.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("n"),
+                                        F.bit_xor(F.xxhash64("id")).alias("members")).filter("n > 1")
+    # Near copies share many segments.  One is enough where the same sets share it.
+    chosen = shared.groupBy("least", "most", "n", "members").agg(F.min("key").alias("key")).select("key")
+    return (meeting.join(chosen, "key").join(sets.select("id", "n_shingles", "sample"), "id")
+            .repartition("key").sortWithinPartitions("key").mapInArrow(join, "a long, b long"))
 
 
 def lay_out_tiles(families: DataFrame, percent: int) -> DataFrame:
@@ -200,15 +284,12 @@ def link_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     # Each distinct set has an id of its own, in the order of the first documents.
     sets = stage(sketches.filter("n_shingles > 0").groupBy(*same).agg(
-        F.min(order).alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys"))
+        F.min(order).alias("first"), F.count("*").alias("copies"), F.first("sample").alias("sample"), F.first("keys").alias("keys"))
         .orderBy("first").withColumn("id", F.monotonically_increasing_id()), "distinct-sets")
 
-    meeting = sets.select("id", F.explode("keys").alias("key"))
-    leaders = meeting.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter("leader <> last")
-    near = meeting.join(leaders, "key").filter("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
     members = sets.select("id", "n_shingles", "copies", F.coalesce("first.doc_id", F.lit(0)).alias("_doc_id"),
                           F.col("first.text_hash").alias("_text_hash"))
-    families = connected_components(near).join(members, "id")
+    families = connected_components(candidate_edges(sets, percent)).join(members, "id")
 
     tiles = stage(lay_out_tiles(stage(families, "families"), percent), "tile-members")
     # Without nulls in its keys, the join takes the texts as dropDuplicates has dealt them.  That rows
@@ -221,7 +302,7 @@ def link_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
              .join(counts, "id", "left").withColumn("component", F.coalesce("component", "id"))
              .join(sets.select(F.col("id").alias("component"), "first"), "component")
              .select(*same, "first", (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links")))
-    return (sketches.drop("keys").join(found, same, "left")
+    return (sketches.drop("sample", "keys").join(found, same, "left")
             .select("doc_id", "text_hash", "n_shingles", F.coalesce("n_links", F.lit(0)).alias("n_links"), "first"))
 
 
@@ -247,11 +328,15 @@ def one_of_each(docs: DataFrame, **options) -> DataFrame:
     Of rows that repeat an id and its text one stays.
     """
     first = link_rows(docs, **options).filter(F.col("first").isNull() | (
-        F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    )).select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
-    name = unused(docs, "_text_hash")
-    return (docs.join(first, same_text(docs, first), "left_semi")
-            .withColumn(name, text_hash(F.col("text"))).dropDuplicates(["doc_id", name]).drop(name))
+        F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))))
+    # Without nulls in its keys, the join deals the texts as dropDuplicates needs them.
+    number, no_id, text = keys = [unused(docs, name) for name in ("_number", "_no_id", "_text_hash")]
+
+    def keyed(rows: DataFrame, hashed: Column) -> DataFrame:
+        return rows.withColumns({number: F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), no_id: F.col("doc_id").isNull(), text: hashed})
+
+    kept = keyed(first, F.col("text_hash")).select(*keys)
+    return keyed(docs, text_hash(F.col("text"))).join(kept, keys, "left_semi").dropDuplicates(keys).drop(*keys)
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
