@@ -37,14 +37,19 @@ from loanfunnel.sources.tables import Sources
 
 LATE_AFTER_DAYS = 7
 CREDIT_WITHIN_DAYS = 7
+BATCH_BYTES = 512 * 2**20
 _DAY_MICROS = 86_400_000_000
 
 
 def read_fact_stream(spark: SparkSession, landing: str, table: str = "milestone_fact",
-                     files_per_batch: int = 4) -> DataFrame:
-    """A stream of one fact's rows from the Parquet files of ``landing``, oldest file first."""
+                     bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """A stream of one fact's rows from the Parquet files of ``landing``, oldest file first.
+
+    A micro-batch has a fixed cost for its state and its change set, so it takes files by
+    their size, however many they are.
+    """
     return (spark.readStream.schema(SCHEMAS[table])
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", bytes_per_batch)
             .option("recursiveFileLookup", "true")
             .parquet(landing))
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from loanfunnel.streaming.jobs import keyed_changes, read_keyed
+import datetime as dt
+
+from loanfunnel.sources.schemas import SCHEMAS
+from loanfunnel.streaming.jobs import keyed_changes, read_fact_stream, read_keyed, start_event_lateness
 
 
 def test_newest_change_per_key_and_rerun_replaces(spark, tmp_path):
@@ -21,3 +24,13 @@ def test_newest_change_per_key_and_rerun_replaces(spark, tmp_path):
 
 def test_missing_table_reads_as_none(spark, tmp_path):
     assert read_keyed(spark, str(tmp_path / "nothing"), ["k"]) is None
+
+
+def test_many_small_files_are_one_micro_batch(spark, tmp_path):
+    landing, sink, checkpoint = (str(tmp_path / name) for name in ("landing", "sink", "checkpoint"))
+    day = dt.datetime(2026, 3, 1)
+    rows = [(i, 1, day, 20260301, 1, None, None, day) for i in range(12)]
+    spark.createDataFrame(rows, SCHEMAS["milestone_fact"]).repartition(12).write.parquet(landing)
+    start_event_lateness(read_fact_stream(spark, landing), sink, checkpoint)
+    assert [tuple(r) for r in read_keyed(spark, sink, ["event_day"]).collect()] == [(day.date(), 12, 0)]
+    assert len(list((tmp_path / "sink").glob("_batch=*"))) == 1
