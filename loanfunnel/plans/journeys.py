@@ -81,13 +81,14 @@ def milestone_transition_counts(spark: SparkSession, source,
                                 cfg: FunnelConfig | None = None) -> DataFrame:
     """How often loans move from one milestone group to the next."""
     t = Sources.resolve(spark, source)
-    seq = group_sequences(t)
-    w = Window.partitionBy("loan_sk").orderBy("pos")
-    pairs = (seq.withColumn("to_group", F.lead("group_id").over(w))
+    # In the order that the positions are numbered in, so both share one sort.
+    w = Window.partitionBy("loan_sk").orderBy("first_ts", "group_id")
+    pairs = (group_sequences(t).withColumn("to_group", F.lead("group_id").over(w))
              .where(F.col("to_group").isNotNull())
-             .select("loan_sk", F.col("group_id").alias("from_group"), "to_group"))
+             .select(F.col("group_id").alias("from_group"), "to_group"))
+    # A loan has each group once in its sequence, so each pair at most once.
     return pairs.groupBy("from_group", "to_group").agg(
-        F.count(F.lit(1)).alias("transitions"), F.countDistinct("loan_sk").alias("loans"))
+        F.count(F.lit(1)).alias("transitions"), F.count(F.lit(1)).alias("loans"))
 
 
 def absorbing_transitions(t: Sources, target: int = GROUP_FUNDED) -> DataFrame:

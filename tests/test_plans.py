@@ -63,3 +63,8 @@ def test_status_change_plan_reduces_before_the_loan_join(spark, sf001):
     join = plan.index("LeftOuter")
     below = plan[join:]
     assert "partial_max(" in below and "max(" in below, "changes are reduced per loan below the join"
+
+
+def test_transition_counts_sort_each_loan_once(spark, sf001):
+    plan = journeys.milestone_transition_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [loan_sk") == 1
