@@ -73,14 +73,15 @@ def _kept_rows(spark: SparkSession, root: str, fact: str) -> DataFrame:
     """The fact rows that a store keeps, from all its finished runs.
 
     Of each run but the last only rows loaded before its mark count: the run after it
-    has read the others, and those without a load time, again.
+    has read the others, and those without a load time, again.  The marks, one row per
+    run, go to every task, so the kept rows stay spread as they were stored.
     """
     runs = [(r["version"], r[f"{fact}_mark"]) for r in commit_log(spark, root).collect()]
     last = max(v for v, _ in runs)
     marks = spark.createDataFrame(runs, "v int, _mark string").withColumn("_mark", F.to_timestamp_ntz("_mark"))
     rows = (spark.read.option("basePath", _kept_path(root, fact))
             .parquet(*[_kept_path(root, fact, v) for v, _ in runs]))
-    return (rows.join(marks, "v").where((F.col("v") == last) | (F.col("load_ts") < F.col("_mark")))
+    return (rows.join(F.broadcast(marks), "v").where((F.col("v") == last) | (F.col("load_ts") < F.col("_mark")))
             .drop("v", "_mark"))
 
 

@@ -91,3 +91,17 @@ def test_reports_stay_readable_after_later_runs(spark, sf001):
         first, second = report(spark, sf001, old), report(spark, sf001, new)
         assert_same_rows(_rows(first), _rows(report(spark, sf001, old.with_(stage=False))))
         assert_same_rows(_rows(second), _rows(report(spark, sf001, new.with_(stage=False))))
+
+
+def test_kept_rows_stay_spread_over_tasks(spark, sf001):
+    root = tempfile.mkdtemp(prefix="folder-store-")
+    refresh.refresh_folder_store(spark, Sources.parquet(spark, sf001), root, refresh.INCREMENTAL_FIRST_MARK)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as for kept rows too many to broadcast
+    try:
+        plans = [refresh._kept_rows(spark, root, fact)._jdf.queryExecution().executedPlan().toString()
+                 for fact in ("milestone_fact", "reason_fact")]
+    finally:
+        spark.conf.set(key, before)
+    assert not any("hashpartitioning" in plan for plan in plans), "a run's rows would all meet in one task"
