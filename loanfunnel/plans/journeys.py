@@ -33,9 +33,9 @@ def loan_journey(spark: SparkSession, source, cfg: FunnelConfig | None = None) -
     Events are first reduced per (loan version, milestone) with map-side
     combine, so even a loan version holding a large share of all events (the
     unknown-loan member) is a few rows before the join to current loans.  The
-    join's output is partitioned by loan, and the per-(loan, group) and
-    per-loan groupings run inside that partitioning; each loan's few groups
-    are then sorted by their earliest time (ties by smaller group).
+    join's output is partitioned by loan, and one grouping inside that
+    partitioning lists each loan's few milestones by their earliest time (ties
+    by smaller group).  A group's first place in that list is its own.
     """
     t = Sources.resolve(spark, source)
     per_ms = t.milestone_fact.groupBy("loan_sk", "milestone_sk").agg(
@@ -43,18 +43,15 @@ def loan_journey(spark: SparkSession, source, cfg: FunnelConfig | None = None) -
         F.max("event_ts").alias("_last"))
     ev = (per_ms.join(current_loans(t), "loan_sk")
           .join(t.milestone_dim.select("milestone_sk", "group_id"), "milestone_sk"))
-    per_group = ev.groupBy("loan_sk", "loan_number", "group_id").agg(
-        F.sum("_n").alias("_n"), F.min("_first").alias("_first"),
-        F.max("_last").alias("_last"))
     step = F.when(F.col("group_id").isNotNull() & F.col("_first").isNotNull(),
                   F.struct(F.col("_first").alias("ts"), F.col("group_id").alias("g")))
-    per_loan = per_group.groupBy("loan_sk", "loan_number").agg(
+    per_loan = ev.groupBy("loan_sk", "loan_number").agg(
         F.sum("_n").cast("long").alias("n_events"),
         F.array_sort(F.collect_list(step)).alias("_steps"),
         F.min("_first").alias("first_event_ts"), F.max("_last").alias("last_event_ts"))
     return per_loan.select(
         "loan_sk", "loan_number", "n_events",
-        F.transform("_steps", lambda s: s["g"]).alias("journey"),
+        F.array_distinct(F.transform("_steps", lambda s: s["g"])).alias("journey"),
         "first_event_ts", "last_event_ts")
 
 

@@ -68,3 +68,10 @@ def test_status_change_plan_reduces_before_the_loan_join(spark, sf001):
 def test_transition_counts_sort_each_loan_once(spark, sf001):
     plan = journeys.milestone_transition_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [loan_sk") == 1
+
+
+def test_journeys_group_once_after_the_loan_join(spark, sf001):
+    plan = _plan(journeys.loan_journey(spark, sf001, NO_STAGE))
+    above = plan[:plan.index("Join")]
+    # One grouping by loan, in its two halves.
+    assert above.count("Aggregate") == 2
