@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from loanfunnel import FunnelConfig
-from loanfunnel.plans import allocation, audits, cohorts, enrichment, folder, journeys
+from loanfunnel.plans import allocation, audits, cohorts, enrichment, folder, journeys, paths
+from loanfunnel.sources.tables import Sources
 
 NO_STAGE = FunnelConfig(stage=False)
 
@@ -75,3 +76,10 @@ def test_journeys_group_once_after_the_loan_join(spark, sf001):
     above = plan[:plan.index("Join")]
     # One grouping by loan, in its two halves.
     assert above.count("Aggregate") == 2
+
+
+def test_sequences_reduce_events_before_the_loan_join(spark, sf001):
+    plan = _plan(paths.milestone_sequences(Sources.parquet(spark, sf001)))
+    above, below = plan[:plan.index("Join")], plan[plan.index("Join"):]
+    assert above.count("Aggregate") == 2
+    assert "partial_min(event_ts" in below
