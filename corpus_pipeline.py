@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanfunnel.llm import mixing, ngram_join, packing, quality_rules, secret_scans
+from loanfunnel.llm import mixing, ngram_join, packing, quality_rules, secret_scans, text_families
 from loanfunnel.llm.common import read_table, stage
 
 
@@ -19,7 +19,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     make its own lines common and be lost whole.
     """
     return quality_rules.good_documents(
-        docs, families=lambda holders: ngram_join.text_families(holders, words=5, percent=80))
+        docs, families=lambda holders: text_families.text_families(holders, words=5, percent=80))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

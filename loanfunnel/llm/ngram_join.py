@@ -316,12 +316,6 @@ def link_documents(docs: DataFrame, **options) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), "n_links")
 
 
-def text_families(docs: DataFrame, **options) -> DataFrame:
-    """``text_hash`` and ``family`` of each distinct text: texts that links connect have one family."""
-    return link_rows(docs, **options).select(
-        "text_hash", F.coalesce("first.text_hash", "text_hash").alias("family")).dropDuplicates(["text_hash"])
-
-
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """The first document of each group that links connect, and all texts without words.
 

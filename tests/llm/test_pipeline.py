@@ -51,3 +51,15 @@ def test_packed_sequences_hold_the_mix(spark, corpus):
     assert {0} < set(tokens) <= {0, 2002} | set(range(1000, 1060))
     # Each document is there once or twice, and whole.
     assert all(n in (sizes[i], 2 * sizes[i]) for i, n in tokens.items())
+
+
+def test_quality_rules_need_only_dataframe_operations(spark, corpus, monkeypatch):
+    folder, texts = corpus
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+
+    def refuse(*_args, **_options):
+        raise AssertionError("Python on the executors")
+
+    for name in ("mapInArrow", "mapInPandas"):
+        monkeypatch.setattr(type(docs), name, refuse)
+    assert dict(corpus_pipeline.STAGES)["quality rules"](spark, docs, folder).count() == len(texts) - 2
