@@ -3,19 +3,22 @@
 1. A text is the set of its hashed word shingles.  The smallest shingles of ``BINS`` ranges of
    hashes stand for it.  Texts that share three of these in a row are candidates; of linked
    texts less than one pair in 10^7 shares none.
-2. In each group of candidates every text is compared with the first one.  That joins most
-   near copies, however large their group.
-3. Then only candidates that are still apart are compared.  Two bits of each range tell most
-   texts apart that share no more than a passage.
-
-Every link is decided by intersecting the whole sets.
+2. In each group of candidates every text is compared with the first and the last one.  That
+   joins most near copies, however large their group.
+3. Then only candidates that are still apart are compared, each pair once.  Groups are split by
+   set size, so that a passage that very many texts hold is spread over tasks.
+
+Texts that share no more than a passage are told apart by their representatives: linked texts
+have half of them in common, but for less than one pair in 10^6.  Every link is decided by
+intersecting the whole sets.
 """
 
 from __future__ import annotations
 
+import math
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanfunnel.llm.common import WORD, let, stage, text_hash
@@ -24,7 +27,7 @@ from loanfunnel.llm.quality_rules import split_words
 
 BINS = 64
 FEW = 8  # representatives; such texts also meet by two in a row
-MOST_BITS_APART = 25  # of 2 * BINS; linked texts differ in 13 on average
+MOST_BITS_APART = 40  # of 2 * BINS; linked texts differ in 13 at most on average
 
 
 def shingles(text: Column, words: int) -> Column:
@@ -57,12 +60,13 @@ def _keys(least: Column, whole: Column) -> Column:
 
 
 def sketch_texts(docs: DataFrame, words: int) -> DataFrame:
-    """id (the hash), set, size, two signatures and keys of each distinct text with words."""
+    """id (the hash), set, size, representatives, two signatures and keys of each distinct text with words."""
     texts = docs.select(text_hash(docs["text"]).alias("id"), "text").dropDuplicates(["id"])
     sets = texts.filter(F.col("text").rlike(WORD)).select("id", shingles(F.col("text"), words).alias("set"))
     least = let(F.col("set"), lambda s: F.filter(s, lambda x, i: (i == 0) | (_bin(x) != _bin(F.get(s, i - 1)))))
     return sets.withColumn("least", least).select(
-        "id", "set", F.size("set").alias("size"), _bits(F.col("least"), 0).alias("bits_a"), _bits(F.col("least"), 1).alias("bits_b"),
+        "id", "set", F.size("set").alias("size"), "least",
+        _bits(F.col("least"), 0).alias("bits_a"), _bits(F.col("least"), 1).alias("bits_b"),
         let(F.col("least"), lambda x: _keys(x, F.col("set"))).alias("keys"))
 
 
@@ -74,6 +78,38 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(both * (100 + percent) >= percent * (F.size("set_a") + F.size("set_b"))).select("a", "b"))
 
 
+def may_link(x: str, y: str, percent: int) -> Column:
+    """Whether two texts can be linked, by their sizes, signatures and representatives; cheap tests come first."""
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"{x}.{name}"), F.col(f"{y}.{name}")
+
+    sizes, least = both("size"), both("least")
+    apart = [F.bit_count(a.bitwiseXOR(b)) for a, b in (both("bits_a"), both("bits_b"))]
+    return ((F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (apart[0] + apart[1] <= MOST_BITS_APART)
+            & (2 * F.size(F.array_intersect(*least)) >= F.greatest(F.size(least[0]), F.size(least[1]))))
+
+
+def pairs_apart(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts that share a key, are of different families and may be linked.
+
+    ``placed`` has a row for each key of each text, with its family.
+    """
+    # Of two texts that are apart, one at least is outside the group's main family.
+    apart = placed.groupBy("key").agg(F.mode("family").alias("main"), F.min("family").alias("low"), F.max("family").alias("high")
+                                      ).filter("low < high").select("key", "main")
+    # Sizes of linked texts are at most one band apart.
+    band = F.floor(F.log(F.col("size")) / math.log(100 / percent + 0.001))
+    mixed = stage(placed.join(apart, "key").withColumn("outside", F.col("family") != F.col("main")).withColumn("band", band)
+                  .withColumn("keys", F.collect_list("key").over(Window.partitionBy("id"))), "texts-apart")
+    x = mixed.filter("outside").withColumn("band", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1))).alias("x")
+    y = mixed.alias("y")
+    once = (~F.col("y.outside") | (F.col("x.id") < F.col("y.id"))) & (
+        F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key"))
+    return x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.band") == F.col("y.band"))
+                  & (F.col("x.family") != F.col("y.family")) & may_link("x", "y", percent) & once
+                  ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
 def text_families(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``text_hash`` and ``family`` of each distinct text that links connect with others.
 
@@ -84,22 +120,15 @@ def text_families(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     groups = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"),
                                       F.bit_xor(F.xxhash64("id")).alias("members")).filter("n > 1")
     # Near copies share many keys.  One is enough where the same texts share it.
-    chosen = groups.groupBy("first", "last", "n", "members").agg(F.min("key").alias("key")).select("key", "first")
-    meeting = stage(keyed.join(chosen, "key").join(sets.select("id", "size", "bits_a", "bits_b"), "id"), "text-groups")
+    chosen = groups.groupBy("first", "last", "n", "members").agg(F.min("key").alias("key")).select("key", "first", "last")
+    meeting = stage(keyed.join(chosen, "key"), "text-groups")
 
-    stars = meeting.filter("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    stars = (meeting.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b")).filter("a <> b")
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     near = stage(linked_pairs(stars, sets, percent), "near-texts")
     joined = stage(connected_components(near).withColumnRenamed("component", "family"), "text-families")
 
-    placed = stage(meeting.join(joined, "id", "left").withColumn("family", F.coalesce("family", "id")), "text-groups")
-    # Of two texts that are apart, one at least is outside the group's main family.
-    apart = placed.groupBy("key").agg(F.mode("family").alias("main"), F.min("family").alias("low"), F.max("family").alias("high")
-                                      ).filter("low < high").select("key", "main")
-    mixed = placed.join(apart, "key")
-    x, y = mixed.filter("family <> main").alias("x"), mixed.alias("y")
-    bits_apart = F.bit_count(F.col("x.bits_a").bitwiseXOR(F.col("y.bits_a"))) + F.bit_count(F.col("x.bits_b").bitwiseXOR(F.col("y.bits_b")))
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.family") != F.col("y.family"))
-                  & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent) & (bits_apart <= MOST_BITS_APART)
-                  ).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    links = joined.select("id", "family").union(linked_pairs(rest, sets, percent))
+    placed = stage(meeting.select("id", "key").join(sets.select("id", "size", "least", "bits_a", "bits_b"), "id")
+                   .join(joined, "id", "left").withColumn("family", F.coalesce("family", "id")), "text-groups")
+    links = joined.select("id", "family").union(linked_pairs(pairs_apart(placed, percent), sets, percent))
     return connected_components(links.toDF("a", "b")).select(F.col("id").alias("text_hash"), F.col("component").alias("family"))
