@@ -1,16 +1,16 @@
 """Group near copies of a text, with DataFrame operations only.
 
 1. A text is the set of its hashed word shingles.  The smallest shingles of ``BINS`` ranges of
-   hashes stand for it.  Texts that share three of these in a row are candidates; of linked
-   texts less than one pair in 10^7 shares none.
-2. In each group of candidates every text is compared with the first and the last one.  That
-   joins most near copies, however large their group.
-3. Then only candidates that are still apart are compared, each pair once.  Groups are split by
-   set size, so that a passage that very many texts hold is spread over tasks.
-
-Texts that share no more than a passage are told apart by their representatives: linked texts
-have half of them in common, but for less than one pair in 10^6.  Every link is decided by
-intersecting the whole sets.
+   hashes stand for it.  Linked texts have half of these in common, but for less than one pair
+   in 10^6.  So if each text is listed by its rarest ones, just over half of them, linked texts
+   meet in at least one.  Texts that only hold the same passage don't meet, however many they are.
+2. In each group that meets every text is compared with the one that has the fewest
+   representatives of its own, and with another one.  The first is closest to what the others
+   were copied from, so that joins nearly all near copies, however many they are.
+3. Then only texts that are still apart are compared, each pair once.  Groups are split by
+   set size, so that a large one is spread over tasks.
+
+Every link is decided by intersecting the whole sets.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from loanfunnel.llm.components import connected_components
 from loanfunnel.llm.quality_rules import split_words
 
 BINS = 64
-FEW = 8  # representatives; such texts also meet by two in a row
 MOST_BITS_APART = 40  # of 2 * BINS; linked texts differ in 13 at most on average
 
 
@@ -50,24 +49,28 @@ def _bits(least: Column, place: int) -> Column:
         "shiftleft", F.shiftright(x, place).bitwiseAND(F.lit(1).cast("long")), _bin(x).cast("int"))))
 
 
-def _keys(least: Column, whole: Column) -> Column:
-    def in_a_row(n: int) -> Column:
-        return F.transform(F.slice(least, 1, F.greatest(F.size(least) - n + 1, F.lit(0))),
-                           lambda x, i: F.xxhash64(*[F.get(least, i + k) for k in range(n)]))
-
-    few = F.when(F.size(least) <= FEW, in_a_row(2)).otherwise(F.array().cast("array<long>"))
-    return F.array_distinct(F.concat(F.array(F.xxhash64(whole)), in_a_row(3), few))
-
-
 def sketch_texts(docs: DataFrame, words: int) -> DataFrame:
-    """id (the hash), set, size, representatives, two signatures and keys of each distinct text with words."""
+    """id (the hash), set, size, representatives, and two signatures of each distinct text with words."""
     texts = docs.select(text_hash(docs["text"]).alias("id"), "text").dropDuplicates(["id"])
     sets = texts.filter(F.col("text").rlike(WORD)).select("id", shingles(F.col("text"), words).alias("set"))
     least = let(F.col("set"), lambda s: F.filter(s, lambda x, i: (i == 0) | (_bin(x) != _bin(F.get(s, i - 1)))))
     return sets.withColumn("least", least).select(
         "id", "set", F.size("set").alias("size"), "least",
-        _bits(F.col("least"), 0).alias("bits_a"), _bits(F.col("least"), 1).alias("bits_b"),
-        let(F.col("least"), lambda x: _keys(x, F.col("set"))).alias("keys"))
+        _bits(F.col("least"), 0).alias("bits_a"), _bits(F.col("least"), 1).alias("bits_b"))
+
+
+def meeting_keys(sets: DataFrame) -> DataFrame:
+    """``id`` and ``key``: the rarest representatives of each text, just over half of them.
+
+    Those of one text only are left out; ``own`` counts them.
+    """
+    held = sets.select("id", F.size("least").alias("n_least"), F.explode("least").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
+    ranked = (held.join(shared, "shingle").groupBy("id", "n_least")
+              .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
+              .withColumn("own", F.col("n_least") - F.size("shared")))
+    more = F.floor(F.col("n_least") / 2).cast("int") + 1 - F.col("own")
+    return ranked.select("id", "own", F.explode(F.slice("shared", 1, F.greatest(more, F.lit(0))).getField("shingle")).alias("key"))
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -116,14 +119,14 @@ def text_families(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     Two texts link when ``percent`` of the shingles that either has are in both.
     """
     sets = stage(sketch_texts(docs, words), "text-sets")
-    keyed = sets.select("id", F.explode("keys").alias("key"))
-    groups = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"),
+    keyed = stage(meeting_keys(sets), "text-keys")
+    groups = keyed.groupBy("key").agg(F.min(F.struct("own", "id"))["id"].alias("centre"), F.max("id").alias("last"), F.count("*").alias("n"),
                                       F.bit_xor(F.xxhash64("id")).alias("members")).filter("n > 1")
     # Near copies share many keys.  One is enough where the same texts share it.
-    chosen = groups.groupBy("first", "last", "n", "members").agg(F.min("key").alias("key")).select("key", "first", "last")
+    chosen = groups.groupBy("centre", "last", "n", "members").agg(F.min("key").alias("key")).select("key", "centre", "last")
     meeting = stage(keyed.join(chosen, "key"), "text-groups")
 
-    stars = (meeting.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b")).filter("a <> b")
+    stars = (meeting.select(F.col("id").alias("a"), F.explode(F.array("centre", "last")).alias("b")).filter("a <> b")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     near = stage(linked_pairs(stars, sets, percent), "near-texts")
     joined = stage(connected_components(near).withColumnRenamed("component", "family"), "text-families")
